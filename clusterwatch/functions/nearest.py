@@ -35,29 +35,67 @@ def squared_distance(values: Sequence[Column], centre: Sequence[float]) -> Colum
     return total
 
 
+CHUNK = 25
+
+
+def double_literal(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        raise ValueError("centre coordinates must be finite")
+    return f"{v!r}D" if v >= 0 else f"({v!r}D)"
+
+
+def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
+    """SQL text of the squared distance, terms added left to right in coordinate order."""
+    if len(names) != len(centre):
+        raise ValueError(f"vector width {len(names)} differs from centre width {len(centre)}")
+    total = ""
+    for n, c in zip(names, centre):
+        d = f"(`{n}` - {double_literal(c)})"
+        term = f"({d} * {d})"
+        total = term if not total else f"({total} + {term})"
+    return total
+
+
 def nearest_columns(df, values: Sequence[Column], cluster_ids: Sequence[int],
-                    centres: Sequence[Sequence[float]], keep: Sequence[str]):
+                    centres: Sequence[Sequence[float]], keep: Sequence[str], chunk: int | None = None):
     """``df`` projected to ``keep`` plus ``cluster`` and ``sq`` of the nearest centre.
 
-    Three projections, each compiled into its own method: the squared
-    distance to every centre as a plain double column, their ``least``, and the
-    lowest cluster id whose distance equals that least.  A NaN vector makes
-    every distance NaN and gets null ``cluster`` and ``sq``.
+    Centres are searched ``chunk`` at a time.  For each chunk one projection
+    computes the squared distance to each of its centres as a plain double
+    column, and the next takes their ``least`` and folds it into the running
+    best: a later chunk replaces the best only with a strictly smaller
+    distance, so ties keep the lowest cluster id.  The expressions are built as
+    SQL text, so a model of any size costs one parse per projection.  A NaN
+    vector makes every distance NaN and gets null ``cluster`` and ``sq``.
     """
     if not centres:
         raise ValueError("a model needs at least one centre")
-    names = [f"_d{j}" for j in range(len(centres))]
-    dists = [squared_distance(values, c).alias(n) for n, c in zip(names, centres)]
-    refs = [F.col(n) for n in names]
-    least = refs[0] if len(refs) == 1 else F.least(*refs)
-    pick = None
-    for ref, cid in zip(refs, cluster_ids):
-        pick = (F.when(ref == F.col("_m"), F.lit(int(cid))) if pick is None
-                else pick.when(ref == F.col("_m"), F.lit(int(cid))))
-    nan = F.isnan(F.col("_m"))
-    return (df.select(*keep, *dists)
-            .select(*keep, *refs, least.alias("_m"))
-            .select(*keep, F.when(~nan, pick).alias("cluster"), F.when(~nan, F.col("_m")).alias("sq")))
+    chunk = chunk or CHUNK
+    width = len(values)
+    names = [f"_x{i}" for i in range(width)]
+    kept = [f"`{c}`" for c in keep]
+    out = df.select(*keep, *[v.alias(n) for v, n in zip(values, names)])
+    xs = [f"`{n}`" for n in names]
+    carried: list[str] = []
+    for start in range(0, len(centres), chunk):
+        ids = [int(c) for c in cluster_ids[start:start + chunk]]
+        dnames = [f"_d{j}" for j in range(len(ids))]
+        out = out.selectExpr(*kept, *xs, *carried,
+                             *[f"{squared_distance_sql(names, c)} AS {n}"
+                               for n, c in zip(dnames, centres[start:start + chunk])])
+        low = dnames[0] if len(dnames) == 1 else f"least({', '.join(dnames)})"
+        out = out.selectExpr(*kept, *xs, *carried, *dnames, f"{low} AS _low")
+        pick = "CASE " + " ".join(f"WHEN {d} = _low THEN {cid}" for d, cid in zip(dnames, ids)) + " END"
+        if not carried:
+            out = out.selectExpr(*kept, *xs, "_low AS _m", f"{pick} AS _c")
+        else:
+            out = out.selectExpr(*kept, *xs, "CASE WHEN _low < _m THEN _low ELSE _m END AS _m",
+                                 f"CASE WHEN _low < _m THEN {pick} ELSE _c END AS _c")
+        carried = ["_m", "_c"]
+    return out.selectExpr(*kept, "CASE WHEN NOT isnan(_m) THEN _c END AS cluster",
+                          "CASE WHEN NOT isnan(_m) THEN _m END AS sq")
 
 
 def threshold_of(cluster: Column, thresholds: dict[int, float | None]) -> Column:

@@ -87,8 +87,9 @@ def fit_kmeans(scaled: DataFrame, k: int, seed: int = 1, max_iter: int = MAX_ITE
     Fewer than k centres come back when the rows hold fewer distinct points.
     The input is persisted by the caller; MLlib iterates over it.
     """
+    width = sum(1 for c in scaled.columns if c.startswith(SCALED))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initSteps=init_steps, tol=tol,
-                   featuresCol="features", predictionCol="prediction").fit(vectors_for_mllib(scaled))
+                   featuresCol="features", predictionCol="prediction").fit(vectors_for_mllib(scaled, width))
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
@@ -130,6 +131,16 @@ def lloyd_refine(scaled: DataFrame, clusters: Sequence[int], centres: Sequence[S
     return current, counts, costs
 
 
-def persist(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate in memory, spilling to disk; lost blocks recompute from lineage."""
+def persist(df: DataFrame, spread: bool = True) -> DataFrame:
+    """Keep a reused intermediate in memory, spilling to disk; lost blocks recompute from lineage.
+
+    With ``spread``, an input with fewer partitions than the cluster has
+    cores is first spread over all of them, since iterative steps (k-means
+    rounds, percentile passes) scan it many times.  A large input already has
+    more partitions than cores and is kept as it is.
+    """
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +103,14 @@ def calibrate(scaled_train: DataFrame, det: Detector, p: float = THRESHOLD_PERCE
     """Distances of training rows to ``det``'s centres -> sizes, cost and exact thresholds."""
     dist = persist(with_nearest(scaled_train, det.clusters, det.centres).select("cluster", "sq", "distance"))
     try:
-        prof = profile(dist, det.clusters, (p,))
+        return calibrate_distances(dist, det, p)
     finally:
         dist.unpersist()
+
+
+def calibrate_distances(train_dist: DataFrame, det: Detector, p: float = THRESHOLD_PERCENTILE) -> Fit:
+    """Sizes, cost and exact thresholds from persisted ``(cluster, sq, distance)`` training rows."""
+    prof = profile(train_dist, det.clusters, (p,))
     return Fit(det.with_thresholds(prof.threshold(p), prof.n), prof)
 
 
@@ -198,22 +202,31 @@ def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VAL
     """
     spark = records.sparkSession
     prep = prepare_training_set(records, out_dir, split_seed, normal_label)
-    table = prep.table(spark)
-    train = persist(expand(table.where(F.col("split") == "train")))
-    held = persist(expand(table.where(F.col("split") != "train"), keep=["split", "is_normal"]))
+    rows = persist(expand(prep.table(spark), keep=["split", "is_normal"]))
+    train = persist(rows.where(F.col("split") == "train"))
     reports = []
     try:
         for k in ks:
-            fit = fit_detector(train, prep.ranges, k, seed)
-            fit.detector.save(spark, f"{out_dir}/models/k={k}")
-            scored = with_verdict(with_nearest(held, fit.detector.clusters, fit.detector.centres), fit.detector)
-            totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
-            reports.append(report_rows(totals, k))
-        report = reduce(DataFrame.unionByName, reports)
+            centres = fit_kmeans(train, k, seed=seed)
+            det = Detector(k, prep.ranges, tuple(range(len(centres))), tuple(centres), k)
+            # One nearest-centre pass over every prepared row serves calibration and scoring.
+            dist = persist(with_nearest(rows, det.clusters, det.centres)
+                           .select("split", "is_normal", "cluster", "sq", "distance"))
+            try:
+                fit = calibrate_distances(dist.where(F.col("split") == "train"), det)
+                fit.detector.save(spark, f"{out_dir}/models/k={k}")
+                scored = with_verdict(dist.where(F.col("split") != "train"), fit.detector)
+                totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
+                reports.append(report_rows(totals, k).collect())
+            finally:
+                dist.unpersist()
+        schema = ("k int, split string, is_normal boolean, wssse double, total bigint, correct bigint, "
+                  "incorrect bigint, correct_pct bigint, incorrect_pct bigint")
+        report = spark.createDataFrame([r for rs in reports for r in rs], schema)
         path = write_table(report, f"{out_dir}/report.parquet")
     finally:
         train.unpersist()
-        held.unpersist()
+        rows.unpersist()
     return spark.read.parquet(path)
 
 

@@ -114,8 +114,8 @@ def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: s
     """
     def lines() -> DataFrame:
         raw = read_stream(spark, source, max_files_per_trigger)
-        raw = (raw.withColumn("_seq", F.timestamp_seconds(F.col("line_id")))
-               .withWatermark("_seq", f"{int(dedupe_window_lines)} seconds")
+        raw = (raw.withColumn("_seq", F.timestamp_micros(F.col("line_id")))
+               .withWatermark("_seq", f"{int(dedupe_window_lines)} microseconds")
                .dropDuplicates(["line_id", "_seq"]))
         return classify(raw)
 
