@@ -325,6 +325,16 @@ def misjudged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.misjudged_records(_records(spark, data_dir), _detector(spark, data_dir))
 
 
+def service_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, anomalous labels and flagged share per service."""
+    return scoring.service_profile(_records(spark, data_dir), _detector(spark, data_dir))
+
+
+def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share and mean distance per capture day."""
+    return scoring.drift_by_day(_records(spark, data_dir), _detector(spark, data_dir))
+
+
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ranges, sizes, thresholds, the label histogram and the report as tables."""
     out = new_run_dir(spark, "write_results")
@@ -428,6 +438,15 @@ def stream_verdict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/totals")
 
 
+def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share of distinct live events per event-time hour, from a stream."""
+    out = new_run_dir(spark, "stream_flag_rate_windows")
+    q = live.stream_flag_rate_windows(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
+                                      f"{out}/windows", f"{out}/checkpoint")
+    _await(q)
+    return spark.read.parquet(f"{out}/windows")
+
+
 def score_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines parsed, validated and scored as a stream."""
     out = new_run_dir(spark, "score_landing_files")

@@ -53,8 +53,9 @@ def drop_features(records: DataFrame, names: Sequence[str] = CATEGORICAL_COLUMNS
 def numeric_validity(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Per feature: rows, null cells, bad cells, numeric cells and non-finite numeric cells.
 
-    One global aggregate with four conditional counts per feature, then one
-    row per feature.
+    One global aggregate with three counts per feature (null cells, numeric
+    cells, non-finite numeric cells), unpivoted to one row per feature; bad
+    cells are the remainder.
     """
     # Null and bad cells both parse to null; count nulls from the raw cells in the same pass.
     p = records.select(*[F.col(f).isNull().alias(f"z{i}") for i, f in enumerate(features)],

@@ -169,3 +169,29 @@ def misjudged_records(records: DataFrame, det: Detector, seed: int = SPLIT_SEED,
     wrong = rows_where(scored, F.col("is_normal") == F.col("flagged"))
     kind = F.when(F.col("is_normal"), F.lit("false_alarm")).otherwise(F.lit("missed"))
     return wrong.select("conn_id", kind.alias("kind"), "split", LABEL, "cluster", "distance", "threshold")
+
+
+def service_profile(records: DataFrame, det: Detector, normal_label: str = NORMAL_LABEL) -> DataFrame:
+    """Per service (trimmed, lower-cased): records, anomalous labels and flagged share.
+
+    A partial aggregate keyed by service, so the service holding the largest
+    share of traffic is combined map-side like any other.
+    """
+    scored = score_frame(records, det, ["service", LABEL])
+    svc = F.lower(F.trim(F.col("service")))
+    agg = scored.groupBy(svc.alias("service")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col(LABEL).isNotNull() & (F.col(LABEL) != F.lit(normal_label))).alias("n_anomalous"),
+        F.count_if(F.col("flagged")).alias("flagged"))
+    return agg.select("service", F.col("n_rows").cast("bigint"), F.col("n_anomalous").cast("bigint"),
+                      F.col("flagged").cast("bigint"), pct(F.col("flagged"), F.col("n_rows")).alias("flagged_pct"))
+
+
+def drift_by_day(records: DataFrame, det: Detector) -> DataFrame:
+    """Per capture day: records, flagged records, flagged share and mean distance."""
+    scored = score_frame(records, det, ["captured_at"])
+    agg = scored.groupBy(F.to_date("captured_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("flagged")).alias("flagged"),
+        F.avg("distance").alias("mean_distance"))
+    return agg.select("day", F.col("n_rows").cast("bigint"), F.col("flagged").cast("bigint"),
+                      pct(F.col("flagged"), F.col("n_rows")).alias("flagged_pct"), "mean_distance")

@@ -17,6 +17,7 @@ streaming jobs load.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,18 @@ from clusterwatch.sources.tables import write_table
 
 KMEANS_SEED = 42
 
+# Detectors of a sweep are fitted a few at a time: each fit is a chain of
+# small jobs plus driver-side planning, so concurrent fits keep executors busy.
+SWEEP_THREADS = 4
+
+
+def for_each_k(ks: Sequence[int], fn, threads: int = SWEEP_THREADS) -> list:
+    """``[fn(k) for k in ks]``, run on up to ``threads`` driver threads, results in ``ks`` order."""
+    if threads <= 1 or len(ks) <= 1:
+        return [fn(k) for k in ks]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(fn, ks))
+
 
 @dataclass
 class Prepared:
@@ -179,14 +192,16 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
     """One detector per k on the same scaled rows: cost, centres returned and empty clusters."""
     spark = records.sparkSession
     scaled, ranges, n_train = scaled_training(records, out_dir, split_seed)
-    rows = []
+
+    def one(k: int):
+        fit = fit_detector(scaled, ranges, k, seed)
+        fit.detector.save(spark, f"{out_dir}/models/k={k}")
+        prof = fit.profile
+        return (int(k), n_train, len(fit.detector.clusters),
+                sum(1 for c in prof.clusters if prof.n[c] == 0), fit.wssse)
+
     try:
-        for k in ks:
-            fit = fit_detector(scaled, ranges, k, seed)
-            fit.detector.save(spark, f"{out_dir}/models/k={k}")
-            prof = fit.profile
-            rows.append((int(k), n_train, len(fit.detector.clusters),
-                         sum(1 for c in prof.clusters if prof.n[c] == 0), fit.wssse))
+        rows = for_each_k(ks, one)
     finally:
         scaled.unpersist()
     return spark.createDataFrame(rows, "k int, n_train bigint, n_centers int, empty_clusters int, wssse double")
@@ -204,22 +219,24 @@ def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VAL
     prep = prepare_training_set(records, out_dir, split_seed, normal_label)
     rows = persist(expand(prep.table(spark), keep=["split", "is_normal"]))
     train = persist(rows.where(F.col("split") == "train"))
-    reports = []
+
+    def one(k: int) -> list:
+        centres = fit_kmeans(train, k, seed=seed)
+        det = Detector(k, prep.ranges, tuple(range(len(centres))), tuple(centres), k)
+        # One nearest-centre pass over every prepared row serves calibration and scoring.
+        dist = persist(with_nearest(rows, det.clusters, det.centres)
+                       .select("split", "is_normal", "cluster", "sq", "distance"))
+        try:
+            fit = calibrate_distances(dist.where(F.col("split") == "train"), det)
+            fit.detector.save(spark, f"{out_dir}/models/k={k}")
+            scored = with_verdict(dist.where(F.col("split") != "train"), fit.detector)
+            totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
+            return report_rows(totals, k).collect()
+        finally:
+            dist.unpersist()
+
     try:
-        for k in ks:
-            centres = fit_kmeans(train, k, seed=seed)
-            det = Detector(k, prep.ranges, tuple(range(len(centres))), tuple(centres), k)
-            # One nearest-centre pass over every prepared row serves calibration and scoring.
-            dist = persist(with_nearest(rows, det.clusters, det.centres)
-                           .select("split", "is_normal", "cluster", "sq", "distance"))
-            try:
-                fit = calibrate_distances(dist.where(F.col("split") == "train"), det)
-                fit.detector.save(spark, f"{out_dir}/models/k={k}")
-                scored = with_verdict(dist.where(F.col("split") != "train"), fit.detector)
-                totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
-                reports.append(report_rows(totals, k).collect())
-            finally:
-                dist.unpersist()
+        reports = for_each_k(ks, one)
         schema = ("k int, split string, is_normal boolean, wssse double, total bigint, correct bigint, "
                   "incorrect bigint, correct_pct bigint, incorrect_pct bigint")
         report = spark.createDataFrame([r for rs in reports for r in rs], schema)

@@ -103,6 +103,38 @@ def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink:
     return writer.start()
 
 
+def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
+                             window: str = "1 hour", lateness: str = "13 hours",
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Flagged share of distinct live events per event-time window.
+
+    Events may arrive hours after they happened, so both de-duplication and
+    the window counts key on event time under a watermark of ``lateness``.
+    The state is one row per window (plus recent event ids), and every
+    micro-batch replaces the table of window counts.
+    """
+    raw = read_stream(spark, source, max_files_per_trigger)
+    stream = (raw.withColumn("_event", F.col("event_time").cast("timestamp"))
+              .withWatermark("_event", lateness)
+              .dropDuplicates(["event_id", "_event"]))
+    scored = score_frame(stream, det, ["_event"])
+    counts = scored.groupBy(F.window("_event", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("flagged")).alias("flagged"))
+    counts = counts.select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        F.col("events").cast("bigint").alias("events"), F.col("flagged").cast("bigint").alias("flagged"),
+        pct(F.col("flagged"), F.col("events")).alias("flagged_pct"))
+
+    def replace_counts(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sink)
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace_counts)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None,
