@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from clusterwatch.operators import clustering, features, profiles, scoring, splits
 from clusterwatch.operators.clustering import persist, score_parsed
-from clusterwatch.plans import experiment
+from clusterwatch.plans import experiment, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
                                  DETECTOR_RANGES, LABEL, LABEL_VOCAB, LIVE_TRAFFIC)
 from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
-from clusterwatch.sources.tables import read_table, table_path, write_table
+from clusterwatch.sources.tables import read_table, spread_if_small, table_path, write_table
 from clusterwatch.streaming import live
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_settings(spark)
-    return read_table(spark, data_dir, CONN_RECORDS)
+    return spread_if_small(read_table(spark, data_dir, CONN_RECORDS))
 
 
 def _detector(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
@@ -337,27 +337,8 @@ def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ranges, sizes, thresholds, the label histogram and the report as tables."""
-    out = new_run_dir(spark, "write_results")
-    records = _records(spark, data_dir)
-    det = _detector(spark, data_dir)
-    vocab = read_table(spark, data_dir, LABEL_VOCAB)
-    dist = persist(_training_distances(records, det))
-    try:
-        tables = {
-            "feature_ranges": features.feature_ranges(records),
-            "cluster_sizes": profiles.cluster_sizes(dist, det),
-            "cluster_thresholds": profiles.cluster_thresholds(dist, det),
-            "cluster_label_counts": profiles.cluster_label_counts(
-                _all_distances(records.where(F.col(LABEL).isNotNull()), det), det, vocab),
-            "evaluation_report": scoring.evaluation_report(records, det),
-        }
-        rows = []
-        for name, df in tables.items():
-            path = write_table(df, f"{out}/{name}.parquet")
-            rows.append((name, spark.read.parquet(path).count()))
-    finally:
-        dist.unpersist()
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return results.write_results(_records(spark, data_dir), _detector(spark, data_dir),
+                                 read_table(spark, data_dir, LABEL_VOCAB), new_run_dir(spark, "write_results"))
 
 
 # ---- training, the sweep and the whole experiment ---------------------------

@@ -104,7 +104,8 @@ def keyless_split(df: DataFrame, out_dir: str, weights: Sequence[float] = (0.65,
     so every row -- repeats included -- lands in exactly one part.  The draw
     depends on the stored input's partitioning, which is fixed for a stored
     table, so a rerun reproduces the parts.  The parts are written in one pass,
-    partitioned by ``part``; returns ``(part, n_rows)`` read back from them.
+    partitioned by ``part`` into ``out_dir``, which must not exist yet; returns
+    ``(part, n_rows)`` read back from them.
     """
     if len(weights) != len(names):
         raise ValueError("one weight per part")
@@ -119,7 +120,7 @@ def keyless_split(df: DataFrame, out_dir: str, weights: Sequence[float] = (0.65,
         acc += w / total
         part = F.when(r < acc, F.lit(name)) if part is None else part.when(r < acc, F.lit(name))
     part = part.otherwise(F.lit(names[-1])) if part is not None else F.lit(names[-1])
-    drawn.withColumn("part", part).drop("_draw").write.mode("overwrite").partitionBy("part").parquet(out_dir)
+    drawn.withColumn("part", part).drop("_draw").write.mode("errorifexists").partitionBy("part").parquet(out_dir)
     written = df.sparkSession.read.parquet(out_dir)
     counts = written.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"))
     grid = df.sparkSession.createDataFrame([(n,) for n in names], "part string")

@@ -123,15 +123,23 @@ class Detector:
         }
 
 
+def _dedupe(rows: list, key: str, what: str) -> list:
+    """Rows of a model table with copies of a key collapsed; differing copies are an error."""
+    seen: dict = {}
+    for r in rows:
+        k = r[key]
+        if k in seen and seen[k] != r:
+            raise ValueError(f"{what} has conflicting rows for {key} {k}")
+        seen[k] = r
+    return [seen[k] for k in sorted(seen)]
+
+
 def read_ranges(ranges: DataFrame, model_id: int, width: int = len(NUMERIC_FEATURES)) -> Ranges:
     """Ranges of one model from a ranges table; copies of a row count once."""
     rows = bounded_collect(
-        ranges.where(F.col("model_id") == model_id).select("pos", "feature", "lo", "hi").distinct(),
-        "detector ranges")
-    rows = sorted(rows, key=lambda r: r["pos"])
+        ranges.where(F.col("model_id") == model_id).select("pos", "feature", "lo", "hi"), "detector ranges")
+    rows = _dedupe(rows, "pos", f"model {model_id} ranges")
     positions = [r["pos"] for r in rows]
-    if len(set(positions)) != len(positions):
-        raise ValueError(f"model {model_id} has conflicting ranges for one position")
     if len(rows) != width:
         raise ValueError(f"model {model_id} has {len(rows)} feature ranges; {width} are needed")
     if positions != list(range(1, width + 1)):
@@ -142,14 +150,13 @@ def read_ranges(ranges: DataFrame, model_id: int, width: int = len(NUMERIC_FEATU
 
 def read_detector(ranges: DataFrame, centres: DataFrame, thresholds: DataFrame | None,
                   model_id: int) -> Detector:
-    """Load one model from the three detector tables."""
+    """Load one model from the three detector tables (each a small, bounded collect)."""
     rng = read_ranges(ranges, model_id)
     crow = bounded_collect(
-        centres.where(F.col("model_id") == model_id).select("k", "cluster", "center").dropDuplicates(["cluster"]),
-        "detector centres")
+        centres.where(F.col("model_id") == model_id).select("k", "cluster", "center"), "detector centres")
     if not crow:
         raise ValueError(f"model {model_id} has no centres")
-    crow = sorted(crow, key=lambda r: r["cluster"])
+    crow = _dedupe(crow, "cluster", f"model {model_id} centres")
     k = int(crow[0]["k"])
     clusters = tuple(int(r["cluster"]) for r in crow)
     cents = tuple(tuple(float(v) for v in r["center"]) for r in crow)
@@ -158,10 +165,9 @@ def read_detector(ranges: DataFrame, centres: DataFrame, thresholds: DataFrame |
             raise ValueError(f"model {model_id} has a centre of width {len(c)}")
     det = Detector(model_id, rng, clusters, cents, k)
     if thresholds is not None:
-        trow = bounded_collect(
-            thresholds.where(F.col("model_id") == model_id)
-            .select("cluster", "n_members", "threshold").dropDuplicates(["cluster"]),
-            "detector thresholds")
+        trow = _dedupe(bounded_collect(
+            thresholds.where(F.col("model_id") == model_id).select("cluster", "n_members", "threshold"),
+            "detector thresholds"), "cluster", f"model {model_id} thresholds")
         det = det.with_thresholds({int(r["cluster"]): r["threshold"] for r in trow},
                                   {int(r["cluster"]): int(r["n_members"]) for r in trow})
     return det

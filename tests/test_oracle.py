@@ -32,18 +32,29 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
+# sf0.01, and a small copy of the tables with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+_connections: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _connections:
+        con = duckdb.connect()
+        for path in glob.glob(os.path.join(folder, "*.parquet")):
+            name = os.path.basename(path)[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        _connections[folder] = con
+    return _connections[folder]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    duck = _duck(path)
+    df = getattr(jobs, name)(spark, path)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     cur = duck.execute(SQL[name])
     cols = [d[0] for d in cur.description]
