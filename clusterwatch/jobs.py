@@ -17,7 +17,7 @@ from clusterwatch.operators import clustering, features, profiles, scoring, spli
 from clusterwatch.operators.clustering import persist, score_parsed
 from clusterwatch.plans import experiment, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
-                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LIVE_TRAFFIC)
+                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_TRAFFIC)
 from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
@@ -158,15 +158,17 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- ingestion of landed lines ----------------------------------------------
 
 def ingest_connection_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines to records; quarantined lines and the records table are written."""
+    """Landed lines to records, in one pass.
+
+    Accepted and quarantined lines are written together, partitioned by
+    status: ``status=accepted`` is the records table and
+    ``status=quarantined`` keeps each malformed line with its field count.
+    """
     out = new_run_dir(spark, "ingest_connection_lines")
-    classified = persist(landing.classify(landing.distinct_lines(read_table(spark, data_dir, CONN_LINES))))
-    try:
-        write_table(landing.quarantined_lines(classified), f"{out}/quarantine.parquet")
-        path = write_table(landing.accepted_records(classified), f"{out}/conn_records.parquet")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(path)
+    classified = landing.classify(landing.distinct_lines(read_table(spark, data_dir, CONN_LINES)))
+    path = write_table(landing.landed_table(classified), f"{out}/landed.parquet", partition_by=["status"])
+    records = spark.read.parquet(path).where(F.col("status") == "accepted")
+    return records.select("line_id", "file_name", "line_no", *LINE_FIELDS)
 
 
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

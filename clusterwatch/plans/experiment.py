@@ -6,12 +6,14 @@ reach the driver):
     records -> split columns -> range aggregate -> scaling projection
             -> prepared table (written once, read back; cuts lineage)
             -> per k: MLlib fit on the persisted training rows
-                      -> distances -> exact per-cluster thresholds
-                      -> scoring projection over the held-out rows
-            -> report aggregate (written)
+                      -> one nearest-centre projection over all prepared rows (persisted)
+                      -> exact per-cluster thresholds from its training rows
+                      -> verdict aggregate over its held-out rows
+            -> report (written)
 
 Each fitted detector is written as three small tables, the same form the
-streaming jobs load.
+streaming jobs load.  The detectors of a sweep are fitted on a few driver
+threads at once, sharing the persisted inputs.
 """
 
 from __future__ import annotations

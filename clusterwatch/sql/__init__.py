@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-rows SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<name>.sql`` file beside this module computes the rows of the query
 of the same name over views named after the tables.  The test suite runs

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with expected-rows SQL returns the same rows as DuckDB over the same tables."""
 
 import glob
 import math
@@ -49,7 +49,7 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
