@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,16 +80,28 @@ def vectors_for_mllib(scaled: DataFrame, width: int = len(NUMERIC_FEATURES)) ->
     return scaled.select(array_to_vector(F.array(*scaled_refs(width))).alias("features"))
 
 
+def scaled_from_vectors(vectors: DataFrame, width: int = len(NUMERIC_FEATURES)) -> DataFrame:
+    """The ``features`` vector column as ``s_<i>`` columns again."""
+    arr = vector_to_array(F.col("features"))
+    return vectors.select(*[arr[i].alias(n) for i, n in enumerate(scaled_names(width))])
+
+
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = 1, max_iter: int = MAX_ITERATIONS,
                init_steps: int = 5, tol: float = 1e-4) -> list[tuple[float, ...]]:
-    """MLlib k-means on the ``s_`` columns; returns the centres (at most k).
+    """MLlib k-means; returns the centres (at most k).
 
-    Fewer than k centres come back when the rows hold fewer distinct points.
-    The input is persisted by the caller; MLlib iterates over it.
+    ``scaled`` carries either the ``s_`` columns or, from
+    :func:`vectors_for_mllib`, the ``features`` vector column.  Fewer than k
+    centres come back when the rows hold fewer distinct points.  When the
+    input is persisted MLlib iterates over it directly; otherwise it keeps a
+    copy of its own for the fit, so a sweep persists the vectors once.
     """
-    width = sum(1 for c in scaled.columns if c.startswith(SCALED))
+    if "features" in scaled.columns:
+        vectors = scaled
+    else:
+        vectors = vectors_for_mllib(scaled, sum(1 for c in scaled.columns if c.startswith(SCALED)))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initSteps=init_steps, tol=tol,
-                   featuresCol="features", predictionCol="prediction").fit(vectors_for_mllib(scaled, width))
+                   featuresCol="features", predictionCol="prediction").fit(vectors)
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.functions.rows import rows_where
-from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_names,
-                                               scaled_refs, with_nearest, with_scaled)
+from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_from_vectors,
+                                               scaled_names, scaled_refs, vectors_for_mllib,
+                                               with_nearest, with_scaled)
 from clusterwatch.operators.features import (fit_ranges, is_valid, training_rows, validate_records,
                                              with_parsed)
 from clusterwatch.operators.profiles import ClusterProfile, profile
@@ -194,9 +195,14 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
     """One detector per k on the same scaled rows: cost, centres returned and empty clusters."""
     spark = records.sparkSession
     scaled, ranges, n_train = scaled_training(records, out_dir, split_seed)
+    # The fits read the persisted vectors; calibration reads the same rows as columns.
+    vectors = persist(vectors_for_mllib(scaled))
+    scaled.unpersist()
+    scaled = scaled_from_vectors(vectors)
 
     def one(k: int):
-        fit = fit_detector(scaled, ranges, k, seed)
+        centres = fit_kmeans(vectors, k, seed=seed)
+        fit = calibrate(scaled, Detector(k, ranges, tuple(range(len(centres))), tuple(centres), k))
         fit.detector.save(spark, f"{out_dir}/models/k={k}")
         prof = fit.profile
         return (int(k), n_train, len(fit.detector.clusters),
@@ -205,7 +211,7 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
     try:
         rows = for_each_k(ks, one)
     finally:
-        scaled.unpersist()
+        vectors.unpersist()
     return spark.createDataFrame(rows, "k int, n_train bigint, n_centers int, empty_clusters int, wssse double")
 
 
@@ -220,7 +226,8 @@ def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VAL
     spark = records.sparkSession
     prep = prepare_training_set(records, out_dir, split_seed, normal_label)
     rows = persist(expand(prep.table(spark), keep=["split", "is_normal"]))
-    train = persist(rows.where(F.col("split") == "train"))
+    # One persisted copy of the training vectors serves every fit of the sweep.
+    train = persist(vectors_for_mllib(rows.where(F.col("split") == "train")))
 
     def one(k: int) -> list:
         centres = fit_kmeans(train, k, seed=seed)
