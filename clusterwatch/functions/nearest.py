@@ -35,7 +35,7 @@ def squared_distance(values: Sequence[Column], centre: Sequence[float]) -> Colum
     return total
 
 
-CHUNK = 25
+CHUNK = 12
 
 
 def double_literal(v: float) -> str:
