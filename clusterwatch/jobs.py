@@ -269,6 +269,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, lambda d, det_: profiles.threshold_sweep(d, held_normal, det_))
 
 
+def cluster_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services of each stored cluster's training members, with their shares."""
+    det = _detector(spark, data_dir)
+    train = features.training_rows(_records(spark, data_dir), keep=["conn_id", "service"])
+    return profiles.cluster_service_mix(score_parsed(train, det))
+
+
 def labels_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows' labels ordered by cluster and id."""
     det = _detector(spark, data_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,3 +217,17 @@ def cluster_label_counts(scored: DataFrame, det: Detector, vocab: DataFrame) ->
                                                T.StructField("label", T.StringType())]))
     return (grid.join(F.broadcast(per_cell), ["cluster", "pos"], "left")
             .select("cluster", "pos", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def cluster_service_mix(train_dist: DataFrame) -> DataFrame:
+    """Per cluster and service (trimmed, lower-cased): training members and their share of the cluster.
+
+    Members are counted with a partial aggregate; the shares are computed on
+    that small result (at most clusters x services rows).
+    """
+    svc = F.lower(F.trim(F.col("service")))
+    counts = (rows_where(train_dist, F.col("cluster").isNotNull())
+              .groupBy("cluster", svc.alias("service")).agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("cluster"))
+    return counts.select("cluster", "service", F.col("n").cast("bigint").alias("n"),
+                         (F.col("n") / total).alias("share"))

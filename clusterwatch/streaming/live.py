@@ -12,7 +12,7 @@ Repeated deliveries are dropped with bounded state:
   so de-duplication keys on ``(event_id, arrival time)`` under a watermark on
   arrival time; state older than the watermark is evicted;
 * landed lines -- ``line_id`` increases in landing order, so it serves as the
-  event-time column (as seconds) of a watermark; a re-landed copy that
+  event-time column (as microseconds) of a watermark; a re-landed copy that
   arrives after its original's state expired is older than the watermark and
   is dropped as late, which is what de-duplication wants.
 """

@@ -34,3 +34,12 @@ def test_reports_aggregate_partially(spark, sf001):
     plan = _plan(scoring.detection_by_label(_records(spark, sf001), jobs._detector(spark, sf001)))
     assert "partial_count" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_only_small_inputs_are_spread(spark):
+    from clusterwatch.sources.tables import spread_if_small
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_if_small(one).rdd.getNumPartitions() == cores
+    assert spread_if_small(many) is many
