@@ -35,7 +35,7 @@ def squared_distance(values: Sequence[Column], centre: Sequence[float]) -> Colum
     return total
 
 
-CHUNK = 12
+CHUNK = 25
 
 
 def double_literal(v: float) -> str:

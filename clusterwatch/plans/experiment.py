@@ -43,7 +43,7 @@ KMEANS_SEED = 42
 
 # Detectors of a sweep are fitted a few at a time: each fit is a chain of
 # small jobs plus driver-side planning, so concurrent fits keep executors busy.
-SWEEP_THREADS = 4
+SWEEP_THREADS = 2
 
 
 def for_each_k(ks: Sequence[int], fn, threads: int = SWEEP_THREADS) -> list:
