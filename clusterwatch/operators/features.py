@@ -82,25 +82,27 @@ def validate_records(records: DataFrame, features: Sequence[str] = NUMERIC_FEATU
     ``bad_columns`` names every failing feature column in table order.
     """
     p = with_parsed(records, features, keep=[id_col, LABEL])
+    n_bad, n_nonfinite, bad_columns = failure_columns(features)
+    out = p.select(id_col, n_bad.alias("n_bad"), n_nonfinite.alias("n_nonfinite"),
+                   bad_columns.alias("bad_columns"), F.col(LABEL).isNull().alias("label_null"))
+    return rows_where(out, (F.col("n_bad") + F.col("n_nonfinite") > 0) | F.col("label_null"))
+
+
+def count_true(flags: Sequence[Column]) -> Column:
+    """Number of true flags, as an int."""
+    total = None
+    for fl in flags:
+        term = fl.cast("int")
+        total = term if total is None else total + term
+    return total
+
+
+def failure_columns(features: Sequence[str] = NUMERIC_FEATURES) -> tuple[Column, Column, Column]:
+    """``(n_bad, n_nonfinite, bad_columns)`` over the parsed ``v_`` columns."""
     bad = [F.col(PREFIX + f).isNull() for f in features]
     nonfinite = [is_nonfinite(F.col(PREFIX + f)) for f in features]
-
-    def count_true(flags):
-        total = None
-        for fl in flags:
-            term = fl.cast("int")
-            total = term if total is None else total + term
-        return total
-
-    out = p.select(
-        id_col,
-        count_true(bad).alias("n_bad"),
-        count_true(nonfinite).alias("n_nonfinite"),
-        F.array_compact(F.array(*[F.when(b | nf, F.lit(f)) for b, nf, f in zip(bad, nonfinite, features)]))
-        .alias("bad_columns"),
-        F.col(LABEL).isNull().alias("label_null"),
-    )
-    return rows_where(out, (F.col("n_bad") + F.col("n_nonfinite") > 0) | F.col("label_null"))
+    names = F.array_compact(F.array(*[F.when(b | nf, F.lit(f)) for b, nf, f in zip(bad, nonfinite, features)]))
+    return count_true(bad), count_true(nonfinite), names
 
 
 def coerce_lenient(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES,

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from clusterwatch.functions.rows import rows_where
 from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_from_vectors,
-                                               scaled_names, scaled_refs, vectors_for_mllib,
+                                               scaled_names, vectors_for_mllib,
                                                with_nearest, with_scaled)
-from clusterwatch.operators.features import (fit_ranges, is_valid, training_rows, validate_records,
-                                             with_parsed)
+from clusterwatch.operators.features import (failure_columns, fit_ranges, is_valid, scaled_cols,
+                                             training_rows, with_parsed)
 from clusterwatch.operators.profiles import ClusterProfile, profile
 from clusterwatch.operators.scoring import held_out_aggs, report_rows, score_frame, held_out, with_verdict
 from clusterwatch.operators.splits import with_classes
@@ -61,10 +61,16 @@ class Prepared:
     n_train: int
     path: str
     ranges_path: str
-    quarantine_path: str
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """The prepared rows: conn_id, split, is_normal, label, features."""
+        return (spark.read.parquet(self.path).where(F.col("status") == "prepared")
+                .select("conn_id", "split", "is_normal", LABEL, "features"))
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Normal training rows held back, with their failing cells."""
+        return (spark.read.parquet(self.path).where(F.col("status") == "quarantined")
+                .select("conn_id", "split", LABEL, "n_bad", "n_nonfinite", "bad_columns"))
 
 
 def ranges_table(spark: SparkSession, ranges: Ranges, n_rows: int | None = None) -> DataFrame:
@@ -80,9 +86,11 @@ def prepare_training_set(records: DataFrame, out_dir: str, seed: int = SPLIT_SEE
                          features: Sequence[str] = NUMERIC_FEATURES) -> Prepared:
     """Split per class, quarantine bad training rows, fit ranges and write the scaled table.
 
-    Writes ``feature_ranges`` (pos, feature, lo, hi), ``quarantine`` (normal
-    training rows with a bad or non-finite cell) and ``prepared`` (conn_id,
-    split, is_normal, label, features) under ``out_dir``.
+    Writes ``feature_ranges`` (pos, feature, lo, hi) and, in one pass after
+    the range aggregate, the ``prepared`` table partitioned by status:
+    ``status=prepared`` holds (conn_id, split, is_normal, label, features) of
+    every kept row and ``status=quarantined`` the normal training rows with a
+    bad or non-finite cell, with their failing columns.
     """
     spark = records.sparkSession
     classed = with_parsed(with_classes(records, "conn_id", seed, normal_label), features,
@@ -91,13 +99,16 @@ def prepare_training_set(records: DataFrame, out_dir: str, seed: int = SPLIT_SEE
     train_bucket = F.col("split") == F.lit("train")
     ranges, n_train = fit_ranges(rows_where(classed, train_bucket & F.col("valid")), features)
     ranges_path = write_table(ranges_table(spark, ranges), f"{out_dir}/feature_ranges.parquet")
-    candidates = with_classes(records, "conn_id", seed, normal_label).where(train_bucket)
-    quarantine_path = write_table(validate_records(candidates, features), f"{out_dir}/quarantine.parquet")
-    kept = with_scaled(rows_where(classed, ~train_bucket | F.col("valid")).drop("valid"), ranges, features)
-    prepared = kept.select("conn_id", "split", "is_normal", LABEL,
-                           F.array(*scaled_refs(len(features))).alias("features"))
-    path = write_table(prepared, f"{out_dir}/prepared.parquet")
-    return Prepared(ranges, n_train, path, ranges_path, quarantine_path)
+    held_back = train_bucket & ~F.col("valid")
+    n_bad, n_nonfinite, bad_columns = failure_columns(features)
+    table = classed.select(
+        "conn_id", "split", "is_normal", LABEL,
+        F.when(~held_back, F.array(*scaled_cols(ranges, features))).alias("features"),
+        F.when(held_back, n_bad).alias("n_bad"), F.when(held_back, n_nonfinite).alias("n_nonfinite"),
+        F.when(held_back, bad_columns).alias("bad_columns"),
+        F.when(held_back, F.lit("quarantined")).otherwise(F.lit("prepared")).alias("status"))
+    path = write_table(table, f"{out_dir}/prepared.parquet", partition_by=["status"])
+    return Prepared(ranges, n_train, path, ranges_path)
 
 
 def expand(prepared: DataFrame, width: int = len(NUMERIC_FEATURES), keep: Sequence[str] = ()) -> DataFrame:
