@@ -12,8 +12,8 @@ reach the driver):
             -> report (written)
 
 Each fitted detector is written as three small tables, the same form the
-streaming jobs load.  The detectors of a sweep are fitted on a few driver
-threads at once, sharing the persisted inputs.
+streaming jobs load.  Over a small training set the detectors of a sweep are
+fitted a few at a time on driver threads, sharing the persisted inputs.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.functions.rows import rows_where
-from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_from_vectors,
-                                               scaled_names, vectors_for_mllib,
+from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_names,
                                                with_nearest, with_scaled)
 from clusterwatch.operators.features import (failure_columns, fit_ranges, is_valid, scaled_cols,
                                              training_rows, with_parsed)
@@ -41,9 +40,18 @@ from clusterwatch.sources.tables import write_table
 
 KMEANS_SEED = 42
 
-# Detectors of a sweep are fitted a few at a time: each fit is a chain of
-# small jobs plus driver-side planning, so concurrent fits keep executors busy.
-SWEEP_THREADS = 2
+# A sweep over a small training set fits a few detectors at a time: each fit
+# is then a chain of short jobs plus driver-side planning, and concurrent fits
+# keep the executors busy.  A training set with many partitions per core
+# fills the cluster with one fit, so its detectors are fitted one by one
+# (and only one cached copy of the vectors exists at a time).
+SWEEP_THREADS = 4
+
+
+def sweep_threads(train: DataFrame) -> int:
+    """Concurrent fits for a sweep over ``train``: several for small inputs, one for large ones."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return SWEEP_THREADS if train.rdd.getNumPartitions() <= 2 * cores else 1
 
 
 def for_each_k(ks: Sequence[int], fn, threads: int = SWEEP_THREADS) -> list:
@@ -206,13 +214,9 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
     """One detector per k on the same scaled rows: cost, centres returned and empty clusters."""
     spark = records.sparkSession
     scaled, ranges, n_train = scaled_training(records, out_dir, split_seed)
-    # The fits read the persisted vectors; calibration reads the same rows as columns.
-    vectors = persist(vectors_for_mllib(scaled))
-    scaled.unpersist()
-    scaled = scaled_from_vectors(vectors)
 
     def one(k: int):
-        centres = fit_kmeans(vectors, k, seed=seed)
+        centres = fit_kmeans(scaled, k, seed=seed)
         fit = calibrate(scaled, Detector(k, ranges, tuple(range(len(centres))), tuple(centres), k))
         fit.detector.save(spark, f"{out_dir}/models/k={k}")
         prof = fit.profile
@@ -220,9 +224,9 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
                 sum(1 for c in prof.clusters if prof.n[c] == 0), fit.wssse)
 
     try:
-        rows = for_each_k(ks, one)
+        rows = for_each_k(ks, one, sweep_threads(scaled))
     finally:
-        vectors.unpersist()
+        scaled.unpersist()
     return spark.createDataFrame(rows, "k int, n_train bigint, n_centers int, empty_clusters int, wssse double")
 
 
@@ -237,8 +241,8 @@ def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VAL
     spark = records.sparkSession
     prep = prepare_training_set(records, out_dir, split_seed, normal_label)
     rows = persist(expand(prep.table(spark), keep=["split", "is_normal"]))
-    # One persisted copy of the training vectors serves every fit of the sweep.
-    train = persist(vectors_for_mllib(rows.where(F.col("split") == "train")))
+    # MLlib caches the training vectors of each fit itself.
+    train = rows.where(F.col("split") == "train")
 
     def one(k: int) -> list:
         centres = fit_kmeans(train, k, seed=seed)
@@ -256,13 +260,12 @@ def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VAL
             dist.unpersist()
 
     try:
-        reports = for_each_k(ks, one)
+        reports = for_each_k(ks, one, sweep_threads(rows))
         schema = ("k int, split string, is_normal boolean, wssse double, total bigint, correct bigint, "
                   "incorrect bigint, correct_pct bigint, incorrect_pct bigint")
         report = spark.createDataFrame([r for rs in reports for r in rs], schema)
         path = write_table(report, f"{out_dir}/report.parquet")
     finally:
-        train.unpersist()
         rows.unpersist()
     return spark.read.parquet(path)
 
