@@ -94,3 +94,18 @@ def test_landing_stream_equals_batch_ingest(spark, sf0001, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert quarantined.count() == classified.where("status = 'quarantined'").count()
+
+
+def test_event_time_windows_survive_restart(spark, sf0001, landing, tmp_path):
+    det = load_detector(spark, sf0001, 101)
+    sink, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    q = live.stream_flag_rate_windows(spark, landing, det, sink, ckpt, max_files_per_trigger=1, available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    q = live.stream_flag_rate_windows(spark, landing, det, sink, ckpt)
+    q.awaitTermination()
+    got = {r["window_start"]: (r["events"], r["flagged"]) for r in spark.read.parquet(sink).collect()}
+    batch = _batch(spark, sf0001, det, dedupe=True).withColumn("h", F.date_trunc("hour", "event_time"))
+    want = {r["h"]: (r["n"], r["f"]) for r in batch.groupBy("h").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("flagged").alias("f")).collect()}
+    assert got == want
