@@ -43,11 +43,6 @@ def lenient(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def parsed_columns(names: Sequence[str], prefix: str = "v_") -> list[Column]:
-    """``try_cast`` of each named cell, aliased ``prefix + name``."""
-    return [parsed(F.col(n)).alias(prefix + n) for n in names]
-
-
 def all_finite(values: Sequence[Column]) -> Column:
     """True when every value is a finite number."""
     cond = F.lit(True)

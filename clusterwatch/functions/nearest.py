@@ -1,4 +1,4 @@
-"""Nearest-centre search as one generated expression.
+"""Nearest-centre search as generated column expressions.
 
 For every centre the squared Euclidean distance is an unrolled sum of
 ``(x_i - c_i)^2`` over the coordinates, added in coordinate order, with the
@@ -22,19 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def squared_distance(values: Sequence[Column], centre: Sequence[float]) -> Column:
-    """Sum of squared coordinate differences, added left to right."""
-    if len(values) != len(centre):
-        raise ValueError(f"vector width {len(values)} differs from centre width {len(centre)}")
-    total = None
-    for v, c in zip(values, centre):
-        d = v - F.lit(float(c))
-        term = d * d
-        total = term if total is None else total + term
-    return total
-
-
+# Centres searched per projection; measured fastest to plan and compile for k up to 100.
 CHUNK = 25
 
 

@@ -135,15 +135,6 @@ def training_rows(records: DataFrame, seed: int = SPLIT_SEED, normal_label: str
     return rows_where(with_parsed(cand, features, keep=list(keep)), is_valid(features))
 
 
-def quarantined_training_rows(records: DataFrame, seed: int = SPLIT_SEED,
-                              normal_label: str = NORMAL_LABEL,
-                              features: Sequence[str] = NUMERIC_FEATURES,
-                              id_col: str = "conn_id") -> DataFrame:
-    """Normal training rows held back because a cell is bad or non-finite."""
-    cand = training_candidates(records, seed, normal_label, id_col)
-    return validate_records(cand, features, id_col)
-
-
 def row_count(records: DataFrame, seed: int = SPLIT_SEED, normal_label: str = NORMAL_LABEL,
               features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Training rows, and how many of them have every cell a finite number."""
