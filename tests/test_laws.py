@@ -119,3 +119,16 @@ def test_prepared_training_values_lie_in_unit_range(spark, small):
     lo, hi = train.agg(F.min("v"), F.max("v")).collect()[0]
     assert 0.0 <= lo and hi <= 1.0
     assert prepared.where((F.col("split") == "train") & ~F.col("is_normal")).count() == 0
+
+
+def test_select_k_marks_the_best_eval_detector(spark, small, tmp_path):
+    from clusterwatch.plans import experiment
+    report = experiment.detect_anomalies(jobs._records(spark, small), str(tmp_path / "run"), ks=(2, 3, 5))
+    chosen = experiment.select_k(report).collect()
+    assert [r["k"] for r in chosen] == [2, 3, 5]
+    picked = [r for r in chosen if r["selected"]]
+    assert len(picked) == 1
+    assert picked[0]["eval_balanced_accuracy"] == max(r["eval_balanced_accuracy"] for r in chosen)
+    totals = {(r["split"], r["is_normal"]): r["total"] for r in report.where("k = 2").collect()}
+    for k in (3, 5):
+        assert {(r["split"], r["is_normal"]): r["total"] for r in report.where(f"k = {k}").collect()} == totals
