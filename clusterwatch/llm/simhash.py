@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = stored(with_fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     entries = stored(rows.groupBy("bits").agg(F.min(id_col).alias("least_id")), "entries")
-    groups = connected_components(linked_fingerprints(entries, max_distance)).withColumnRenamed("node", "bits")
+    links = stored(linked_fingerprints(entries, max_distance), "fingerprint_links")
+    groups = connected_components(links).withColumnRenamed("node", "bits")
     grouped = entries.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = stored(grouped.join(least, "component").select("bits", "component_id"), "named")
