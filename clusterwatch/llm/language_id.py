@@ -134,6 +134,28 @@ def fit_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(prototypes.items()) if v.any()}
 
 
+def closest(texts: list[str | None], prototypes: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
+    """The language of the closest prototype for each text, and the cosine with it, from 0 to 1."""
+    names = [*prototypes, UNDETERMINED]
+    matrix = np.stack([*prototypes.values()]).astype(np.float32) if prototypes else np.zeros((0, DIMENSIONS), np.float32)
+    vectors = text_vectors([text or "" for text in texts], matrix.shape[1])
+    cosines = np.column_stack([vectors @ matrix.T, np.full(len(vectors), -2, np.float32)])
+    best = np.where(vectors.any(1), cosines.argmax(1), len(names) - 1)
+    return [names[i] for i in best], np.clip(cosines[np.arange(len(best)), best].astype(np.float64), 0, 1)
+
+
+def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, by :func:`identify`; all columns stay as they are."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, _ = closest(batch.column(place).to_pylist(), prototypes)
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``lang_pred`` and ``score``, the cosine with that prototype (0 at least).
@@ -142,18 +164,11 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "
     for every text when there are no prototypes.  Ties go to the first language
     in alphabetical order.  Other columns of ``docs`` are ignored.
     """
-    names = [*prototypes, UNDETERMINED]
-    matrix = np.stack([*prototypes.values()]).astype(np.float32) if prototypes else np.zeros((0, DIMENSIONS), np.float32)
-
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = text_vectors([text or "" for text in batch.column(1).to_pylist()], matrix.shape[1])
-            cosines = np.column_stack([vectors @ matrix.T, np.full(len(vectors), -2, np.float32)])
-            best = np.where(vectors.any(1), cosines.argmax(1), len(names) - 1)
-            score = np.clip(cosines[np.arange(len(best)), best].astype(np.float64), 0, 1)
+            langs, score = closest(batch.column(1).to_pylist(), prototypes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(score)],
-                ["id", "lang_pred", "score"])
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"

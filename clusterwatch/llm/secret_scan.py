@@ -124,31 +124,37 @@ _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), (
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 rules: tuple[Rule, ...] = RULES, keep_text: bool = False) -> DataFrame:
+                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per row of ``docs``: its id and ``secrets``, the spans found in its whole text.
 
     Offsets count code points, the end is exclusive.  A null text counts as
-    empty; repeated rows each give a row; other columns of ``docs`` are
-    ignored.  With ``keep_text`` the result also has ``redacted``, the text with
-    each covered stretch replaced by ``[SECRET]`` (null stays null).
+    empty; repeated rows each give a row; other columns of ``docs`` are ignored.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            spans = find_spans([text or "" for text in texts], rules)
-            columns = [batch.column(0), pa.array(
-                [[{"start": s, "end": e, "kind": k} for s, e, k in row] for row in spans], _SPANS_ARROW)]
-            if keep_text:
-                columns.append(pa.array([text and redact(text, row) for text, row in zip(texts, spans, strict=True)],
-                                        pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = ["id", "secrets"] + ["redacted"] * keep_text
+            spans = find_spans([text or "" for text in batch.column(1).to_pylist()], rules)
+            found = [[{"start": s, "end": e, "kind": k} for s, e, k in row] for row in spans]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, _SPANS_ARROW)], ["id", "secrets"])
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, secrets {SPANS}" + ", redacted string" * keep_text
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, secrets {SPANS}"
     return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_col)
 
 
+def redact_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with each stretch of secrets in the text replaced by ``[SECRET]``; all else, nulls too, stays as it is."""
+    place = docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            spans = find_spans([text or "" for text in texts], rules)
+            cleaned = [redact(text, row) if row else text for text, row in zip(texts, spans, strict=True)]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(cleaned, batch.schema.field(place).type))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
     """``text`` with every stretch covered by ``spans`` (sorted by start) replaced by ``[SECRET]``."""
     parts, done = [], 0
