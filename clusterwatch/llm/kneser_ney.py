@@ -28,6 +28,7 @@ from clusterwatch.session import new_run_dir
 
 START, END = b" ", b"\n"  # no word holds white space
 _TOKENS = 4_000_000  # counted together before they are sent on
+_PORTION = 2_000_000
 
 
 def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +42,16 @@ def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(hashes, ">u8").astype(np.uint64), np.array([len(text) for text in tokens], np.int64)
 
 
+def _portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in order, about two million characters at a time."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size > _PORTION or i == len(texts) - 1:
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
+
+
 def _codes(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit codes of every token and of the token before it (a start for the first)."""
     codes = hashes >> np.uint64(32)
@@ -170,14 +181,8 @@ class Model:
     place_discounts: np.ndarray
     place_share: float
 
-    def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
-        """Per text: ``n_tokens``, ``n_known``, ``base_score`` (add 0.5 to word counts) and ``score``, in log10."""
-        hashes, lengths = token_hashes(texts)
-        first = np.cumsum(lengths) - lengths
-        add_up = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-        count = self.words.find(hashes)[:, 0]
-        base = np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        before, codes = _codes(hashes, lengths)
+    def chances(self, before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The probability of each word given the one before it."""
         places = self.places.find(np.concatenate([codes, before]))
         follows = places[:len(codes), 4]  # how many words it follows
         total, once, twice, more = places[len(codes):, :4].T
@@ -186,13 +191,22 @@ class Model:
         pair = self.pairs.find((before << np.uint64(32)) | codes)[:, 0]
         left = self.pair_discounts[1] * once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
         seen = np.maximum(total, 1)
-        chance = np.where(total > 0, (pair - self.pair_discounts[level(pair)] + left * new) / seen, new)
+        return np.where(total > 0, (pair - self.pair_discounts[level(pair)] + left * new) / seen, new)
+
+    def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
+        """Per text: ``n_tokens``, ``n_known``, ``base_score`` (add 0.5 to word counts) and ``score``, in log10."""
+        hashes, lengths = token_hashes(texts)
+        first = np.cumsum(lengths) - lengths
+        add_up = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
+        count = self.words.find(hashes)[:, 0]
+        base = np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+        before, codes = _codes(hashes, lengths)
         return {"n_tokens": lengths, "n_known": add_up((count > 0).astype(np.int64)), "base_score": add_up(base),
-                "score": add_up(np.log10(chance))}
+                "score": add_up(np.log10(self.chances(before, codes)))}
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count all texts of ``docs`` (null: empty) and write the model to the shared folder."""
+    """Count all texts of ``docs`` (null: empty) and write the model to the shared folder; without texts it knows nothing."""
     spark = docs.sparkSession
     folder, shards = new_run_dir(spark, "language_model"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     spec, numbers = ["kind", "shard", "key", "n"], pa.list_(pa.float64())
@@ -207,8 +221,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
                                                   pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], spec)
                 parts.clear()
 
-        for batch in batches:
-            hashes, lengths = token_hashes(batch.column(0).to_pylist())
+        for texts in (texts for batch in batches for texts in _portions(batch.column(0).to_pylist())):
+            hashes, lengths = token_hashes(texts)
             before, codes = _codes(hashes, lengths)
             words.append(hashes)
             pairs.append((before << np.uint64(32)) | codes)
@@ -249,6 +263,9 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     places = ["total", "once", "twice", "more", "follows"]
     files = spark.read.format("binaryFile").load(f"{folder}/counts")
+    if "kind" not in files.columns:  # no texts
+        none = HashArrays({}, shards, 1)
+        return Model(none, none, HashArrays({}, shards, 5), 0, 0, 0, 0, _discounts([0] * 4), _discounts([0] * 4), 1.0)
     sums = {row[0]: row[1:] for row in files.select("kind", "content").mapInArrow(totals, "kind int, v array<double>")
             .groupBy("kind").agg(*[F.sum(F.col("v")[i]) for i in range(6)]).collect()}
     _write_arrays(files.where("kind = 2").select("content").mapInArrow(
@@ -278,8 +295,12 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     """Per row of ``docs``: its id and the numbers of :meth:`Model.score`; null texts are empty, other columns ignored."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.score(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], ["id", *found])
+            start = 0
+            for texts in _portions(batch.column(1).to_pylist()):
+                found = model.score(texts)
+                ids = batch.column(0).slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], ["id", *found])
+                start += len(texts)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"

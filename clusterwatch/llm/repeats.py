@@ -11,7 +11,8 @@ bytes, sorted, and compared with their neighbours:
 * the rest, near the ends of repeated passages and at the boundaries of
   partitions, are compared stretch by stretch with all others of their anchor.
 
-Anchors with very many different surroundings are spread by stretch instead.
+An anchor with very many different surroundings is dealt to several tasks; what
+they can't settle alone is compared between them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SPAN = 200
 ANCHOR = 100
 CROWD = 100  # surroundings of an anchor that are compared in one place
 _BLOCK = 1 << 20
+_SHARES = 128
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -175,37 +177,56 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
 
     near = stored(texts.join(stored(close, "close_runs"), "key").select("key", "data", "runs").mapInArrow(
         surroundings, "key long, anchor long, first long, data binary"), "surroundings")
-    crowded = stored(near.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded")
+    crowded = (near.groupBy("anchor").count().where(F.col("count") > CROWD)
+               .select("anchor", F.ceil(F.col("count") / CROWD).alias("parts")))
 
     def equal_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := [batch for batch in batches if len(batch)]):
             return
         table = pa.Table.from_batches(batches)
+        keys, firsts, spread = (table[name].to_numpy() for name in ("key", "first", "spread"))
         row, place, value = _stretch_hashes(table["data"].to_pylist())
-        _, back, count = np.unique(value, return_inverse=True, return_counts=True)
-        chosen = count[back] > 1
-        row, place = row[chosen], place[chosen]
+        _, once, back, count = np.unique(value, return_index=True, return_inverse=True, return_counts=True)
+        repeated = count[back] > 1
+        owner, offset, single = row, place, ~repeated & spread[row]
+        known = once[(count > 1) & (np.bincount(back, spread[row], len(once)) > 0)]
+        row, place = row[repeated], place[repeated]
         new = np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])[:len(row)]
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(row))[:len(begin)] - 1
-        key, first = table["key"].to_numpy()[row[begin]], table["first"].to_numpy()[row[begin]]
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(first + place[begin]), pa.array(first + place[end])],
-                                         ["key", "first", "last"])
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, place, value = _stretch_hashes(batch.column(3).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column(0).to_numpy()[row]), pa.array(batch.column(2).to_numpy()[row] + place),
-                 pa.array(value.view(np.int64))], ["key", "first", "stretch"])
-
-    few = near.join(crowded, "anchor", "left_anti").repartition("anchor").mapInArrow(
-        equal_stretches, "key long, first long, last long")
-    many = stored(near.join(crowded, "anchor").select("key", "anchor", "first", "data").mapInArrow(
-        stretches, "key long, first long, stretch long"), "stretches")
-    again = stored(many.groupBy("stretch").count().where(F.col("count") > 1).select("stretch"), "repeated_stretches")
-    return (runs.where("whole").select("key", "first", "last").unionByName(few)
-            .unionByName(many.join(again, "stretch").select("key", "first", F.col("first").alias("last"))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[row[begin]]), pa.array(firsts[row[begin]] + place[begin]), pa.array(firsts[row[begin]] + place[end]),
+             pa.nulls(len(begin), pa.int32()), pa.nulls(len(begin), pa.binary())], names)
+        # What tasks that share an anchor still have to compare: their single stretches, and one of each that they know repeated.
+        alone = np.stack([value.view(np.int64)[single], keys[owner[single]], firsts[owner[single]] + offset[single]])
+        known = value.view(np.int64)[known]
+        rest = np.concatenate([alone, np.stack([known, np.zeros_like(known), np.full_like(known, -1)])], axis=1)
+        share = rest[0] % _SHARES
+        rest = rest[:, np.argsort(share, kind="stable")]
+        bounds = np.searchsorted(np.sort(share), np.arange(_SHARES + 1))
+        packed = [(i, rest[:, a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        nothing = pa.nulls(len(packed), pa.int64())
+        yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array([i for i, _ in packed], pa.int32()),
+                                          pa.array([rows for _, rows in packed], pa.binary())], names)
+
+    def between_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(part, np.int64).reshape(3, -1) for batch in batches for part in batch.column(0).to_pylist()]
+        if parts:
+            value, key, first = np.concatenate(parts, axis=1)
+            _, back, count = np.unique(value, return_inverse=True, return_counts=True)
+            chosen = (count[back] > 1) & (first >= 0)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (key[chosen], first[chosen], first[chosen]))], names[:3])
+
+    names = ["key", "first", "last", "share", "rest"]
+    part = F.coalesce(F.pmod(F.xxhash64("key", "first"), F.col("parts")), F.lit(0))
+    found = stored(near.join(stored(crowded, "crowded"), "anchor", "left")
+                   .select("key", "anchor", "first", "data", F.col("parts").isNotNull().alias("spread"), part.alias("part"))
+                   .repartition("anchor", "part")
+                   .mapInArrow(equal_stretches, "key long, first long, last long, share int, rest binary"), "found")
+    late = (found.where("share is not null").select("rest", "share").repartition("share").select("rest")
+            .mapInArrow(between_tasks, "key long, first long, last long"))
+    return (runs.where("whole").select("key", "first", "last")
+            .unionByName(found.where("share is null").select("key", "first", "last")).unionByName(late))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
