@@ -122,8 +122,16 @@ def training_candidates(records: DataFrame, seed: int = SPLIT_SEED,
 def coerce_strict(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES,
                   seed: int = SPLIT_SEED, normal_label: str = NORMAL_LABEL,
                   id_col: str = "conn_id") -> DataFrame:
-    """Training rows' features as doubles; any bad or non-finite cell fails the job."""
+    """Training rows' features as doubles; a bad or non-finite cell in any of them is an error that names its column.
+
+    All training rows are checked before a row is returned, so no read of the
+    result, however few rows it takes, can pass over a bad cell.
+    """
     p = with_parsed(training_candidates(records, seed, normal_label, id_col), features, keep=[id_col])
+    _, _, failing = failure_columns(features)
+    column = p.select(failing.alias("failing")).agg(F.min(F.get("failing", F.lit(0)))).first()[0]
+    if column is not None:
+        raise ValueError(f"feature column '{column}' holds a cell that is not a finite number")
     return p.select(id_col, F.array(*[strict(F.col(PREFIX + f), f) for f in features]).alias("features"))
 
 

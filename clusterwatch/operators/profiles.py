@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +102,12 @@ def approx_cluster_thresholds(dist: DataFrame, det: Detector, p: float = THRESHO
             .select("cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "threshold"))
 
 
+def skewness_correction(n: Column) -> Column:
+    """The factor that corrects the bias of the skewness of ``n`` values; in doubles, as n squared overflows a bigint."""
+    n = n.cast("double")
+    return F.sqrt(n * (n - 1)) / (n - 2)
+
+
 def cluster_distance_stats(dist: DataFrame, det: Detector) -> DataFrame:
     """Mean, sample standard deviation and bias-corrected skewness of member distances."""
     agg = (dist.groupBy("cluster")
@@ -109,7 +115,7 @@ def cluster_distance_stats(dist: DataFrame, det: Detector) -> DataFrame:
                 F.stddev_samp("distance").alias("sd"), F.skewness("distance").alias("g1")))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     sd = F.when(n == 1, F.lit(0.0)).when(n > 1, F.col("sd"))
-    corr = F.sqrt(n * (n - 1)) / (n - 2)
+    corr = skewness_correction(n)
     skew = F.when((n >= 3) & (sd > 0), F.col("g1") * corr)
     return (clusters_frame(dist.sparkSession, det).join(F.broadcast(agg), "cluster", "left")
             .select("cluster", n.alias("n"), F.col("mean"), sd.alias("stddev"), skew.alias("skewness")))

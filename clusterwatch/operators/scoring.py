@@ -188,10 +188,12 @@ def service_profile(records: DataFrame, det: Detector, normal_label: str = NORMA
 
 
 def drift_by_day(records: DataFrame, det: Detector) -> DataFrame:
-    """Per capture day: records, flagged records, flagged share and mean distance."""
+    """Per capture day: records, flagged records, flagged share, mean finite distance and records without one."""
     scored = score_frame(records, det, ["captured_at"])
+    finite = ~F.isnan("distance") & (F.col("distance") < float("inf"))
     agg = scored.groupBy(F.to_date("captured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("flagged")).alias("flagged"),
-        F.avg("distance").alias("mean_distance"))
+        F.avg(F.when(finite, F.col("distance"))).alias("mean_distance"),
+        F.count_if(~finite).cast("bigint").alias("n_not_finite"))
     return agg.select("day", F.col("n_rows").cast("bigint"), F.col("flagged").cast("bigint"),
-                      pct(F.col("flagged"), F.col("n_rows")).alias("flagged_pct"), "mean_distance")
+                      pct(F.col("flagged"), F.col("n_rows")).alias("flagged_pct"), "mean_distance", "n_not_finite")

@@ -99,20 +99,18 @@ def keyless_split(df: DataFrame, out_dir: str, weights: Sequence[float] = (0.65,
                   seed: int = SPLIT_SEED, names: Sequence[str] = SPLITS) -> DataFrame:
     """Split a table without a unique key into disjoint parts and write them.
 
-    Each row draws one seeded uniform number (``rand(seed)``, seeded per input
-    partition) and falls into the part whose cumulative weight range holds it,
-    so every row -- repeats included -- lands in exactly one part.  The draw
-    depends on the stored input's partitioning, which is fixed for a stored
-    table, so a rerun reproduces the parts.  The parts are written in one pass,
+    ``df`` reads stored files.  Each row draws a uniform number from the hash of
+    the seed, its file's name and its place there, and falls into the part whose
+    cumulative weight range holds it, so every row -- repeats included -- lands
+    in exactly one part, however the files are read.  The parts are written in one pass,
     partitioned by ``part`` into ``out_dir``, which must not exist yet; returns
     ``(part, n_rows)`` read back from them.
     """
     if len(weights) != len(names):
         raise ValueError("one weight per part")
     total = float(sum(weights))
-    # One draw per row, kept in its own column: each reference to a fresh
-    # rand() expression would draw again.
-    drawn = df.withColumn("_draw", F.rand(seed))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = df.withColumn("_draw", F.pmod(place, F.lit(1 << 53)) / F.lit(float(1 << 53)))
     r = F.col("_draw")
     part = None
     acc = 0.0

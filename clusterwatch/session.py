@@ -24,6 +24,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # infers redundant not-null filters here, so the jobs turn it off.
 JOB_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
+    # Streams remember every id they have seen, which may not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

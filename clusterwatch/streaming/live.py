@@ -6,15 +6,9 @@ projection.  Output goes to a file sink with a checkpoint folder: Spark's
 file sink commits each micro-batch exactly once, so a stop and restart
 resumes where the checkpoint left off, without loss or duplicates.
 
-Repeated deliveries are dropped with bounded state:
-
-* live traffic -- copies of an event are identical, arrival time included,
-  so de-duplication keys on ``(event_id, arrival time)`` under a watermark on
-  arrival time; state older than the watermark is evicted;
-* landed lines -- ``line_id`` increases in landing order, so it serves as the
-  event-time column (as microseconds) of a watermark; a re-landed copy that
-  arrives after its original's state expired is older than the watermark and
-  is dropped as late, which is what de-duplication wants.
+Repeated deliveries are dropped by id, whatever order files land in.  No id is
+ever forgotten, so the state grows with the number of distinct ids; RocksDB keeps
+it on disk.
 """
 
 from __future__ import annotations
@@ -48,12 +42,10 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, outpu
     return writer.start()
 
 
-def score_events(stream: DataFrame, det: Detector, dedupe: bool, dedupe_delay: str = "1 hour") -> DataFrame:
+def score_events(stream: DataFrame, det: Detector, dedupe: bool) -> DataFrame:
     """Score live events: cluster, distance and flag per event (one per event when ``dedupe``)."""
     if dedupe:
-        stream = (stream.withColumn("_arrival", F.col("arrival_time").cast("timestamp"))
-                  .withWatermark("_arrival", dedupe_delay)
-                  .dropDuplicates(["event_id", "_arrival"]))
+        stream = stream.dropDuplicates(["event_id"])
     keep = ["event_id", "event_time", "arrival_time"]
     return score_frame(stream, det, keep, NUMERIC_FEATURES).select(
         *keep, "cluster", "distance", "flagged")
@@ -68,25 +60,21 @@ def score_stream(spark: SparkSession, source: str, det: Detector, sink: str, che
 
 
 def score_live_stream(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      dedupe_delay: str = "1 hour") -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """One verdict per distinct event, exactly once across stops and restarts."""
-    scored = score_events(read_stream(spark, source, max_files_per_trigger), det, dedupe=True,
-                          dedupe_delay=dedupe_delay)
+    scored = score_events(read_stream(spark, source, max_files_per_trigger), det, dedupe=True)
     return _start(scored, sink, checkpoint, available_now)
 
 
 def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                          dedupe_delay: str = "1 hour") -> StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running totals of flagged and unflagged distinct events.
 
     The counts live in checkpointed streaming state; every micro-batch
     replaces the one-row totals table, so a replayed batch rewrites the same
     row rather than adding to it.
     """
-    scored = score_events(read_stream(spark, source, max_files_per_trigger), det, dedupe=True,
-                          dedupe_delay=dedupe_delay)
+    scored = score_events(read_stream(spark, source, max_files_per_trigger), det, dedupe=True)
     totals = scored.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("flagged")).alias("flagged"))
     totals = totals.select(
         F.col("total").cast("bigint").alias("total"), F.col("flagged").cast("bigint").alias("flagged"),
@@ -104,19 +92,17 @@ def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink:
 
 
 def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
-                             window: str = "1 hour", lateness: str = "13 hours",
+                             window: str = "1 hour",
                              available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Flagged share of distinct live events per event-time window.
 
-    Events may arrive hours after they happened, so both de-duplication and
-    the window counts key on event time under a watermark of ``lateness``.
-    The state is one row per window (plus recent event ids), and every
-    micro-batch replaces the table of window counts.
+    An event counts in the window in which it happened, however late it arrives.
+    The state is one row per window and one per event id, and every micro-batch
+    replaces the table of window counts.
     """
     raw = read_stream(spark, source, max_files_per_trigger)
     stream = (raw.withColumn("_event", F.col("event_time").cast("timestamp"))
-              .withWatermark("_event", lateness)
-              .dropDuplicates(["event_id", "_event"]))
+              .dropDuplicates(["event_id"]))
     scored = score_frame(stream, det, ["_event"])
     counts = scored.groupBy(F.window("_event", window).alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("flagged")).alias("flagged"))
@@ -137,8 +123,7 @@ def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, si
 
 def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, quarantine: str,
                         checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None,
-                        dedupe_window_lines: int = 10_000_000) -> list[StreamingQuery]:
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Parse, validate and score newly landed lines; malformed lines go to a quarantine table.
 
     Returns the two running queries (scored lines, quarantined lines), each
@@ -146,10 +131,7 @@ def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: s
     """
     def lines() -> DataFrame:
         raw = read_stream(spark, source, max_files_per_trigger)
-        raw = (raw.withColumn("_seq", F.timestamp_micros(F.col("line_id")))
-               .withWatermark("_seq", f"{int(dedupe_window_lines)} microseconds")
-               .dropDuplicates(["line_id", "_seq"]))
-        return classify(raw)
+        return classify(raw.dropDuplicates(["line_id"]))
 
     accepted = accepted_records(lines())
     scored = score_frame(accepted, det, ["line_id", "file_name", "line_no", LABEL]).select(
