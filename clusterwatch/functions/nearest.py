@@ -1,17 +1,16 @@
-"""Nearest-centre search as generated column expressions.
+"""Nearest-centre search as one vectorised function.
 
-For every centre the squared Euclidean distance is an unrolled sum of
-``(x_i - c_i)^2`` over the coordinates, added in coordinate order, with the
-centre values as literals.  ``least`` picks the smallest distance and the
-first centre (lowest cluster id) with that distance wins ties.
-The whole search is a few narrow projections of built-in expressions and
-needs no join or shuffle.
+The centres travel to the tasks as a small array; the function takes Arrow
+batches of vectors, so neither the plan nor the generated code grows with the
+number of centres, and the search needs no join or shuffle.  Squared
+differences are added in coordinate order, and the first centre (lowest cluster
+id) with the smallest distance wins ties.
 
-A vector holding NaN has no nearest centre (null cluster and distance).  A
+A vector holding null or NaN has no nearest centre (null cluster and distance).  A
 vector holding an infinity is infinitely far from every centre, so the tie
 goes to the lowest cluster id with distance +infinity.
 
-Calibration and scoring both call :func:`nearest_columns`, so a threshold that equals
+Calibration and scoring both use :func:`nearest`, so a threshold that equals
 a member's distance compares equal to the bit when the row is scored.
 """
 
@@ -19,71 +18,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Centres searched per projection; measured fastest to plan and compile for k up to 100.
-CHUNK = 25
+_BLOCK = 1 << 17  # distances held at once: they stay in the processor's cache
 
 
-def double_literal(v: float) -> str:
-    """A SQL double literal that parses back to exactly ``v``."""
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        raise ValueError("centre coordinates must be finite")
-    return f"{v!r}D" if v >= 0 else f"({v!r}D)"
-
-
-def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL text of the squared distance, terms added left to right in coordinate order."""
-    if len(names) != len(centre):
-        raise ValueError(f"vector width {len(names)} differs from centre width {len(centre)}")
-    total = ""
-    for n, c in zip(names, centre):
-        d = f"(`{n}` - {double_literal(c)})"
-        term = f"({d} * {d})"
-        total = term if not total else f"({total} + {term})"
-    return total
-
-
-def nearest_columns(df, values: Sequence[Column], cluster_ids: Sequence[int],
-                    centres: Sequence[Sequence[float]], keep: Sequence[str], chunk: int | None = None):
-    """``df`` projected to ``keep`` plus ``cluster`` and ``sq`` of the nearest centre.
-
-    Centres are searched ``chunk`` at a time.  For each chunk one projection
-    computes the squared distance to each of its centres as a plain double
-    column, and the next takes their ``least`` and folds it into the running
-    best: a later chunk replaces the best only with a strictly smaller
-    distance, so ties keep the lowest cluster id.  The expressions are built as
-    SQL text, so a model of any size costs one parse per projection.  A NaN
-    vector makes every distance NaN and gets null ``cluster`` and ``sq``.
-    """
+def nearest(vector: Column, cluster_ids: Sequence[int], centres: Sequence[Sequence[float]]) -> Column:
+    """``cluster`` and ``sq``, the squared distance, of the centre nearest to an array of doubles."""
     if not centres:
         raise ValueError("a model needs at least one centre")
-    chunk = chunk or CHUNK
-    width = len(values)
-    names = [f"_x{i}" for i in range(width)]
-    kept = [f"`{c}`" for c in keep]
-    out = df.select(*keep, *[v.alias(n) for v, n in zip(values, names)])
-    xs = [f"`{n}`" for n in names]
-    carried: list[str] = []
-    for start in range(0, len(centres), chunk):
-        ids = [int(c) for c in cluster_ids[start:start + chunk]]
-        dnames = [f"_d{j}" for j in range(len(ids))]
-        out = out.selectExpr(*kept, *xs, *carried,
-                             *[f"{squared_distance_sql(names, c)} AS {n}"
-                               for n, c in zip(dnames, centres[start:start + chunk])])
-        low = dnames[0] if len(dnames) == 1 else f"least({', '.join(dnames)})"
-        out = out.selectExpr(*kept, *xs, *carried, *dnames, f"{low} AS _low")
-        pick = "CASE " + " ".join(f"WHEN {d} = _low THEN {cid}" for d, cid in zip(dnames, ids)) + " END"
-        if not carried:
-            out = out.selectExpr(*kept, *xs, "_low AS _m", f"{pick} AS _c")
-        else:
-            out = out.selectExpr(*kept, *xs, "CASE WHEN _low < _m THEN _low ELSE _m END AS _m",
-                                 f"CASE WHEN _low < _m THEN {pick} ELSE _c END AS _c")
-        carried = ["_m", "_c"]
-    return out.selectExpr(*kept, "CASE WHEN NOT isnan(_m) THEN _c END AS cluster",
-                          "CASE WHEN NOT isnan(_m) THEN _m END AS sq")
+    if len({len(centre) for centre in centres}) > 1:
+        raise ValueError("centres differ in width")
+    ids, points = np.array(cluster_ids, np.int32), np.array(centres, np.float64)
+    if not np.isfinite(points).all():
+        raise ValueError("centre coordinates must be finite")
+    k, width = points.shape
+    rows, block = points.T.copy(), max(1, _BLOCK // k)
+
+    @F.arrow_udf("cluster int, sq double")
+    def search(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), width)
+        best, low = np.zeros(len(x), np.int64), np.zeros(len(x))
+        with np.errstate(over="ignore", invalid="ignore"):
+            for start in range(0, len(x), block):
+                part = x[start:start + block]
+                total = np.zeros((len(part), k))
+                for i in range(width):
+                    apart = part[:, i, None] - rows[i]
+                    total += apart * apart
+                best[start:start + block] = total.argmin(1)
+                low[start:start + block] = total.min(1)
+        none = np.isnan(low)
+        return pa.StructArray.from_arrays([pa.array(ids[best], mask=none), pa.array(low, mask=none)], ["cluster", "sq"])
+
+    return search(vector)
 
 
 def threshold_of(cluster: Column, thresholds: dict[int, float | None]) -> Column:

@@ -17,17 +17,17 @@ from clusterwatch.operators import clustering, features, profiles, scoring, spli
 from clusterwatch.operators.clustering import persist, score_parsed
 from clusterwatch.plans import experiment, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
-                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_TRAFFIC)
+                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC)
 from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
-from clusterwatch.sources.tables import read_table, spread_if_small, table_path, write_table
-from clusterwatch.streaming import live
+from clusterwatch.sources.tables import read_table, table_path, write_table
+from clusterwatch.streaming import accuracy, live
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_settings(spark)
-    return spread_if_small(read_table(spark, data_dir, CONN_RECORDS))
+    return read_table(spark, data_dir, CONN_RECORDS)
 
 
 def _detector(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
@@ -344,6 +344,11 @@ def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.drift_by_day(_records(spark, data_dir), _detector(spark, data_dir))
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that take each flagged record furthest from its cluster's centre."""
+    return scoring.explain_anomalies(_records(spark, data_dir), _detector(spark, data_dir))
+
+
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ranges, sizes, thresholds, the label histogram and the report as tables."""
     return results.write_results(_records(spark, data_dir), _detector(spark, data_dir),
@@ -383,6 +388,29 @@ def detect_anomalies_k4(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.detect_anomalies(_records(spark, data_dir), new_run_dir(spark, "detect_anomalies"), ks=(4,))
 
 
+def experiment_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole experiment's per-k accuracy report, from landed capture lines."""
+    return experiment.detect_anomalies(ingest_connection_lines(apply_job_settings(spark), data_dir),
+                                       new_run_dir(spark, "experiment_from_csv"), id_col="line_id")
+
+
+def sweep_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster x vocabulary histogram of labelled records for every k of the sweep."""
+    return experiment.sweep_label_counts(_records(spark, data_dir), read_table(spark, data_dir, LABEL_VOCAB),
+                                         new_run_dir(spark, "sweep_label_counts"))
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per week of a detector trained on the weeks before."""
+    return experiment.weekly_backtest(_records(spark, data_dir), new_run_dir(spark, "weekly_backtest"))
+
+
+def unseen_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the refined detector, apart for copies of training records and for new ones."""
+    return experiment.unseen_accuracy(_records(spark, data_dir), _detector(spark, data_dir, with_thresholds=False),
+                                      new_run_dir(spark, "unseen_accuracy"))
+
+
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep's eval-set accuracy per k, with the chosen k marked."""
     return experiment.select_k(detect_anomalies(spark, data_dir))
@@ -396,17 +424,12 @@ def refit_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming --------------------------------------------------------------
 
-def _await(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-
-
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live traffic scored as a stream, one verdict per delivered row."""
     out = new_run_dir(spark, "score_stream")
     q = live.score_stream(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                           f"{out}/verdicts", f"{out}/checkpoint")
-    _await(q)
+    q.awaitTermination()
     return spark.read.parquet(f"{out}/verdicts")
 
 
@@ -415,7 +438,7 @@ def score_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "score_live_stream")
     q = live.score_live_stream(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                                f"{out}/verdicts", f"{out}/checkpoint")
-    _await(q)
+    q.awaitTermination()
     return spark.read.parquet(f"{out}/verdicts")
 
 
@@ -424,7 +447,7 @@ def stream_verdict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_verdict_totals")
     q = live.stream_verdict_totals(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                                    f"{out}/totals", f"{out}/checkpoint")
-    _await(q)
+    q.awaitTermination()
     return spark.read.parquet(f"{out}/totals")
 
 
@@ -433,14 +456,23 @@ def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_flag_rate_windows")
     q = live.stream_flag_rate_windows(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                                       f"{out}/windows", f"{out}/checkpoint")
-    _await(q)
+    q.awaitTermination()
     return spark.read.parquet(f"{out}/windows")
 
 
 def score_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines parsed, validated and scored as a stream."""
     out = new_run_dir(spark, "score_landing_files")
-    qs = live.score_landing_files(spark, table_path(data_dir, CONN_LINES), _detector(spark, data_dir),
-                                  f"{out}/scored", f"{out}/quarantine", f"{out}/checkpoint")
-    _await(qs)
-    return spark.read.parquet(f"{out}/scored")
+    q = live.score_landing_files(spark, table_path(data_dir, CONN_LINES), _detector(spark, data_dir),
+                                 f"{out}/landed", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/landed").where("status = 'accepted'").drop("n_fields", "line", "status")
+
+
+def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on live traffic per class, from streams of events and of the labels that follow them."""
+    out = new_run_dir(spark, "live_accuracy")
+    q = accuracy.track_accuracy(spark, table_path(data_dir, LIVE_TRAFFIC), table_path(data_dir, LIVE_LABELS),
+                                _detector(spark, data_dir), f"{out}/moves", f"{out}/checkpoint")
+    q.awaitTermination()
+    return accuracy.accuracy(spark, f"{out}/moves")

@@ -14,16 +14,17 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.nearest import nearest_columns
+from clusterwatch.functions.nearest import nearest
 from clusterwatch.operators.features import PREFIX, scaled_cols
 from clusterwatch.schema import MAX_ITERATIONS, NUMERIC_FEATURES
 from clusterwatch.sources.detector import Detector, Ranges, bounded_collect
 
 SCALED = "s_"
+VECTOR = "features"
 
 
 def scaled_names(width: int = len(NUMERIC_FEATURES)) -> list[str]:
@@ -48,11 +49,12 @@ def with_scaled(parsed: DataFrame, ranges: Ranges, features: Sequence[str] = NUM
 
 def with_nearest(df: DataFrame, clusters: Sequence[int], centres: Sequence[Sequence[float]],
                  keep_scaled: bool = False) -> DataFrame:
-    """Add ``cluster``, ``sq`` (squared distance) and ``distance`` from the ``s_`` columns."""
+    """Add ``cluster``, ``sq`` (squared distance) and ``distance`` from the ``features`` vector or the ``s_`` columns."""
     width = len(centres[0])
-    keep = _non_value(df.columns) + (scaled_names(width) if keep_scaled else [])
-    out = nearest_columns(df, scaled_refs(width), clusters, centres, keep)
-    return out.withColumn("distance", F.sqrt(F.col("sq")))
+    vector = vector_to_array(VECTOR) if VECTOR in df.columns else F.array(*scaled_refs(width))
+    keep = [c for c in _non_value(df.columns) if c != VECTOR] + (scaled_names(width) if keep_scaled else [])
+    found = df.select(*keep, nearest(vector, clusters, centres).alias("_nearest"))
+    return found.select(*keep, "_nearest.*").withColumn("distance", F.sqrt(F.col("sq")))
 
 
 def score_parsed(parsed: DataFrame, det: Detector, features: Sequence[str] = NUMERIC_FEATURES,
@@ -64,20 +66,29 @@ def score_parsed(parsed: DataFrame, det: Detector, features: Sequence[str] = NUM
 def centres_frame_long(centres: DataFrame, ranges: DataFrame) -> DataFrame:
     """Stored centres as ``(model_id, cluster, pos, feature, value)``, one row per coordinate.
 
-    Both inputs are small model tables; the feature names join on
-    ``(model_id, pos)`` as a broadcast join.
+    The feature names join on ``(model_id, pos)``; Spark broadcasts them if they are small.
     """
     cents = centres.dropDuplicates(["model_id", "cluster"])
     longc = cents.select("model_id", "cluster", F.posexplode("center").alias("p0", "value"))
     names = ranges.select("model_id", "pos", "feature").dropDuplicates(["model_id", "pos"])
     return (longc.withColumn("pos", (F.col("p0") + 1).cast("int"))
-            .join(F.broadcast(names), ["model_id", "pos"], "left")
+            .join(names, ["model_id", "pos"], "left")
             .select("model_id", "cluster", "pos", "feature", F.col("value").cast("double").alias("value")))
 
 
 def vectors_for_mllib(scaled: DataFrame, width: int = len(NUMERIC_FEATURES)) -> DataFrame:
     """The ``s_`` columns packed into the dense vector column MLlib reads."""
-    return scaled.select(array_to_vector(F.array(*scaled_refs(width))).alias("features"))
+    return scaled.select(array_to_vector(F.array(*scaled_refs(width))).alias(VECTOR))
+
+
+def persisted_vectors(rows: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``features`` arrays of ``rows`` as persisted vectors, dealt and ordered by id.
+
+    Every round of every fit reads them, so even partitions pay for one
+    shuffle; their order makes a fit repeatable.
+    """
+    dealt = rows.select(id_col, *keep, VECTOR).repartition(id_col).sortWithinPartitions(id_col)
+    return persist(dealt.select(*keep, array_to_vector(VECTOR).alias(VECTOR)))
 
 
 def fit_kmeans(scaled: DataFrame, k: int, seed: int = 1, max_iter: int = MAX_ITERATIONS,
@@ -90,12 +101,12 @@ def fit_kmeans(scaled: DataFrame, k: int, seed: int = 1, max_iter: int = MAX_ITE
     input is persisted MLlib iterates over it directly; otherwise it keeps a
     copy of its own for the fit, so a sweep persists the vectors once.
     """
-    if "features" in scaled.columns:
+    if VECTOR in scaled.columns:
         vectors = scaled
     else:
         vectors = vectors_for_mllib(scaled, sum(1 for c in scaled.columns if c.startswith(SCALED)))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initSteps=init_steps, tol=tol,
-                   featuresCol="features", predictionCol="prediction").fit(vectors)
+                   featuresCol=VECTOR, predictionCol="prediction").fit(vectors)
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
@@ -137,16 +148,6 @@ def lloyd_refine(scaled: DataFrame, clusters: Sequence[int], centres: Sequence[S
     return current, counts, costs
 
 
-def persist(df: DataFrame, spread: bool = True) -> DataFrame:
-    """Keep a reused intermediate in memory, spilling to disk; lost blocks recompute from lineage.
-
-    With ``spread``, an input with fewer partitions than the cluster has
-    cores is first spread over all of them, since iterative steps (k-means
-    rounds, percentile passes) scan it many times.  A large input already has
-    more partitions than cores and is kept as it is.
-    """
-    if spread:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+def persist(df: DataFrame) -> DataFrame:
+    """Keep a reused intermediate in memory, spilling to disk; lost blocks recompute from lineage."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clusterwatch.functions.nearest import beyond, threshold_of
 from clusterwatch.functions.percentiles import exact_percentiles
@@ -167,26 +166,19 @@ def distinct_labels(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def vocab_frame(vocab: DataFrame, limit: int = 100_000) -> list[tuple[int, str]]:
-    """The label vocabulary ``(pos, label)`` in pos order (a small table)."""
-    rows = bounded_collect(vocab.select("pos", "label").distinct(), "label vocabulary", limit)
-    return sorted((int(r["pos"]), r["label"]) for r in rows)
+def label_histogram(counts: DataFrame, vocab: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """``n`` per vocabulary entry, in each group of ``groups`` if given; 0 where no label matches.
 
-
-def _vocab_keys(spark: SparkSession, entries: list[tuple[int, str]]) -> DataFrame:
-    """Lower-cased entry text -> lowest pos with that text: the entry a label counts toward."""
-    first: dict[str, int] = {}
-    for pos, text in entries:
-        key = text.lower()
-        if key not in first:
-            first[key] = pos
-    return spark.createDataFrame(sorted(first.items()), "key string, pos int")
-
-
-def _count_toward_vocab(grouped_counts: DataFrame, spark: SparkSession, entries) -> DataFrame:
-    keys = F.broadcast(_vocab_keys(spark, entries))
-    return (grouped_counts.withColumn("key", F.lower(F.col(LABEL)))
-            .join(keys, "key", "inner").drop("key"))
+    ``counts`` has the groups' columns, ``label`` and its count ``c``.  A label counts
+    toward the first entry that equals it but for letter case.
+    """
+    entries = vocab.select("pos", "label").distinct()
+    firsts = entries.groupBy(F.lower("label").alias("key")).agg(F.min("pos").alias("pos"))
+    by = groups.columns if groups is not None else []
+    found = (counts.withColumn("key", F.lower(LABEL)).join(firsts, "key")
+             .groupBy(*by, "pos").agg(F.sum("c").alias("n")))
+    cells = entries if groups is None else groups.crossJoin(entries)
+    return cells.join(found, [*by, "pos"], "left").select(*by, "pos", "label", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def label_counts(records: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -195,34 +187,17 @@ def label_counts(records: DataFrame, vocab: DataFrame) -> DataFrame:
     Labels are counted first (a partial aggregate), so only distinct labels
     meet the vocabulary.
     """
-    spark = records.sparkSession
-    entries = vocab_frame(vocab)
-    counts = (records.where(F.col(LABEL).isNotNull()).groupBy(LABEL)
-              .agg(F.count(F.lit(1)).alias("c")))
-    per_pos = _count_toward_vocab(counts, spark, entries).groupBy("pos").agg(F.sum("c").alias("n"))
-    grid = spark.createDataFrame(entries, "pos int, label string")
-    return (grid.join(F.broadcast(per_pos), "pos", "left")
-            .select("pos", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    return label_histogram(records.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.count("*").alias("c")), vocab)
 
 
 def cluster_label_counts(scored: DataFrame, det: Detector, vocab: DataFrame) -> DataFrame:
     """Cluster x vocabulary histogram of labelled rows, every cell shown.
 
     ``scored`` carries ``cluster`` and ``label``; rows without a cluster or
-    label are skipped.  The grid is the model's clusters times the entries.
+    label are skipped.
     """
-    spark = scored.sparkSession
-    entries = vocab_frame(vocab)
-    if len(entries) * len(det.clusters) > 10_000_000:
-        raise ValueError("cluster x vocabulary grid is too large")
-    counts = (scored.groupBy("cluster", LABEL).agg(F.count(F.lit(1)).alias("c")))
-    per_cell = _count_toward_vocab(counts, spark, entries).groupBy("cluster", "pos").agg(F.sum("c").alias("n"))
-    grid = spark.createDataFrame([(c, pos, text) for c in det.clusters for pos, text in entries],
-                                 T.StructType([T.StructField("cluster", T.IntegerType()),
-                                               T.StructField("pos", T.IntegerType()),
-                                               T.StructField("label", T.StringType())]))
-    return (grid.join(F.broadcast(per_cell), ["cluster", "pos"], "left")
-            .select("cluster", "pos", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    counts = scored.groupBy("cluster", LABEL).agg(F.count("*").alias("c"))
+    return label_histogram(counts, vocab, clusters_frame(scored.sparkSession, det))
 
 
 def cluster_service_mix(train_dist: DataFrame) -> DataFrame:

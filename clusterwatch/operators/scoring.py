@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clusterwatch.functions.nearest import beyond
 from clusterwatch.functions.rows import rows_where
 from clusterwatch.functions.splits import pct
-from clusterwatch.operators.clustering import score_parsed
+from clusterwatch.operators.clustering import score_parsed, scaled_names, with_nearest, with_scaled
 from clusterwatch.operators.features import is_valid, with_parsed
 from clusterwatch.operators.splits import with_classes
 from clusterwatch.schema import (HELD_OUT_SPLITS, LABEL, NORMAL_LABEL, NUMERIC_FEATURES,
@@ -197,3 +197,30 @@ def drift_by_day(records: DataFrame, det: Detector) -> DataFrame:
         F.count_if(~finite).cast("bigint").alias("n_not_finite"))
     return agg.select("day", F.col("n_rows").cast("bigint"), F.col("flagged").cast("bigint"),
                       pct(F.col("flagged"), F.col("n_rows")).alias("flagged_pct"), "mean_distance", "n_not_finite")
+
+
+def explain_anomalies(records: DataFrame, det: Detector, id_col: str = "conn_id",
+                      features: Sequence[str] = NUMERIC_FEATURES, top: int = 3) -> DataFrame:
+    """Per flagged record, the ``top`` features that take it furthest from its cluster's centre.
+
+    ``share`` is a feature's part of the squared distance, null if that is 0 or
+    infinite.  Equal parts go by the order of the features.
+    """
+    cells = records.withColumn("cells", F.array(*features))
+    scaled = with_scaled(with_parsed(cells, features, keep=[id_col, "cells"]), det.ranges, features)
+    scored = with_verdict(with_nearest(scaled, det.clusters, det.centres, keep_scaled=True), det)
+    centres = records.sparkSession.createDataFrame(
+        list(zip(det.clusters, map(list, det.centres), strict=True)), "cluster int, centre array<double>")
+
+    def part(i: int, name: str, value: str) -> Column:
+        apart = F.col(value) - F.col("centre")[i]
+        return F.struct((-apart * apart).alias("less"), F.lit(i).alias("pos"), F.lit(name).alias("feature"),
+                        F.col("cells")[i].alias("cell"), F.col(value).alias("value"), F.col("centre")[i].alias("center"))
+
+    parts = F.array(*[part(i, *names) for i, names in enumerate(zip(features, scaled_names(len(features)), strict=True))])
+    most = F.slice(F.array_sort(parts), 1, top)
+    ranked = rows_where(scored, F.col("flagged")).join(centres, "cluster").select(
+        id_col, "cluster", "sq", F.posexplode(most).alias("place", "part"))
+    share = F.when((F.col("sq") > 0) & (F.col("sq") < float("inf")), -F.col("part.less") / F.col("sq"))
+    return ranked.select(id_col, (F.col("place") + 1).alias("rank"), "cluster", "part.feature", "part.cell", "part.value",
+                         "part.center", share.alias("share"))

@@ -6,14 +6,14 @@ reach the driver):
     records -> split columns -> range aggregate -> scaling projection
             -> prepared table (written once, read back; cuts lineage)
             -> per k: MLlib fit on the persisted training rows
-                      -> one nearest-centre projection over all prepared rows (persisted)
-                      -> exact per-cluster thresholds from its training rows
-                      -> verdict aggregate over its held-out rows
+                      -> distances of the training rows (persisted)
+                      -> exact per-cluster thresholds
+                      -> verdict aggregate over the held-out rows
             -> report (written)
 
 Each fitted detector is written as three small tables, the same form the
-streaming jobs load.  Over a small training set the detectors of a sweep are
-fitted a few at a time on driver threads, sharing the persisted inputs.
+streaming jobs load.  The detectors of a sweep are fitted a few at a time on
+driver threads, sharing the persisted inputs.
 """
 
 from __future__ import annotations
@@ -21,45 +21,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterwatch.functions.nearest import nearest
 from clusterwatch.functions.rows import rows_where
-from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, scaled_names,
-                                               with_nearest, with_scaled)
-from clusterwatch.operators.features import (failure_columns, fit_ranges, is_valid, scaled_cols,
-                                             training_rows, with_parsed)
-from clusterwatch.operators.profiles import ClusterProfile, profile
+from clusterwatch.functions.splits import pct
+from clusterwatch.operators.clustering import (fit_kmeans, lloyd_refine, persist, persisted_vectors,
+                                               score_parsed, with_nearest, with_scaled)
+from clusterwatch.operators.features import (PREFIX, failure_columns, fit_ranges, is_valid, lenient_cols,
+                                             scaled_cols, training_rows, with_parsed)
+from clusterwatch.operators.profiles import ClusterProfile, label_histogram, profile
 from clusterwatch.operators.scoring import held_out_aggs, report_rows, score_frame, held_out, with_verdict
 from clusterwatch.operators.splits import with_classes
-from clusterwatch.schema import (K_VALUES, LABEL, MAX_ITERATIONS, NORMAL_LABEL, NUMERIC_FEATURES,
+from clusterwatch.schema import (HELD_OUT_SPLITS, K_VALUES, LABEL, MAX_ITERATIONS, NORMAL_LABEL, NUMERIC_FEATURES,
                                  SPLIT_SEED, THRESHOLD_PERCENTILE)
 from clusterwatch.sources.detector import Detector, Ranges
 from clusterwatch.sources.tables import write_table
 
 KMEANS_SEED = 42
 
-# A sweep over a small training set fits a few detectors at a time: each fit
-# is then a chain of short jobs plus driver-side planning, and concurrent fits
-# keep the executors busy.  A training set with many partitions per core
-# fills the cluster with one fit, so its detectors are fitted one by one
-# (and only one cached copy of the vectors exists at a time).
-SWEEP_THREADS = 4
+# Detectors of a sweep fitted at once: one fills the cores that another leaves idle at the end of a round.
+FITS_AT_ONCE = 4
 
 
-def sweep_threads(train: DataFrame) -> int:
-    """Concurrent fits for a sweep over ``train``: several for small inputs, one for large ones."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return SWEEP_THREADS if train.rdd.getNumPartitions() <= 2 * cores else 1
-
-
-def for_each_k(ks: Sequence[int], fn, threads: int = SWEEP_THREADS) -> list:
-    """``[fn(k) for k in ks]``, run on up to ``threads`` driver threads, results in ``ks`` order."""
-    if threads <= 1 or len(ks) <= 1:
-        return [fn(k) for k in ks]
+def for_each(values: Sequence, fn, threads: int = FITS_AT_ONCE) -> list:
+    """``[fn(v) for v in values]``, run on ``threads`` driver threads, results in order."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(fn, ks))
+        return list(pool.map(fn, values))
 
 
 @dataclass
@@ -69,16 +60,17 @@ class Prepared:
     n_train: int
     path: str
     ranges_path: str
+    id_col: str = "conn_id"
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The prepared rows: conn_id, split, is_normal, label, features."""
+        """The prepared rows: id, split, is_normal, label, features."""
         return (spark.read.parquet(self.path).where(F.col("status") == "prepared")
-                .select("conn_id", "split", "is_normal", LABEL, "features"))
+                .select(self.id_col, "split", "is_normal", LABEL, "features"))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Normal training rows held back, with their failing cells."""
         return (spark.read.parquet(self.path).where(F.col("status") == "quarantined")
-                .select("conn_id", "split", LABEL, "n_bad", "n_nonfinite", "bad_columns"))
+                .select(self.id_col, "split", LABEL, "n_bad", "n_nonfinite", "bad_columns"))
 
 
 def ranges_table(spark: SparkSession, ranges: Ranges, n_rows: int | None = None) -> DataFrame:
@@ -91,18 +83,18 @@ def ranges_table(spark: SparkSession, ranges: Ranges, n_rows: int | None = None)
 
 def prepare_training_set(records: DataFrame, out_dir: str, seed: int = SPLIT_SEED,
                          normal_label: str = NORMAL_LABEL,
-                         features: Sequence[str] = NUMERIC_FEATURES) -> Prepared:
+                         features: Sequence[str] = NUMERIC_FEATURES, id_col: str = "conn_id") -> Prepared:
     """Split per class, quarantine bad training rows, fit ranges and write the scaled table.
 
     Writes ``feature_ranges`` (pos, feature, lo, hi) and, in one pass after
     the range aggregate, the ``prepared`` table partitioned by status:
-    ``status=prepared`` holds (conn_id, split, is_normal, label, features) of
+    ``status=prepared`` holds (id, split, is_normal, label, features) of
     every kept row and ``status=quarantined`` the normal training rows with a
     bad or non-finite cell, with their failing columns.
     """
     spark = records.sparkSession
-    classed = with_parsed(with_classes(records, "conn_id", seed, normal_label), features,
-                          keep=["conn_id", "split", "is_normal", LABEL])
+    classed = with_parsed(with_classes(records, id_col, seed, normal_label), features,
+                          keep=[id_col, "split", "is_normal", LABEL])
     classed = classed.withColumn("valid", is_valid(features))
     train_bucket = F.col("split") == F.lit("train")
     ranges, n_train = fit_ranges(rows_where(classed, train_bucket & F.col("valid")), features)
@@ -110,18 +102,13 @@ def prepare_training_set(records: DataFrame, out_dir: str, seed: int = SPLIT_SEE
     held_back = train_bucket & ~F.col("valid")
     n_bad, n_nonfinite, bad_columns = failure_columns(features)
     table = classed.select(
-        "conn_id", "split", "is_normal", LABEL,
+        id_col, "split", "is_normal", LABEL,
         F.when(~held_back, F.array(*scaled_cols(ranges, features))).alias("features"),
         F.when(held_back, n_bad).alias("n_bad"), F.when(held_back, n_nonfinite).alias("n_nonfinite"),
         F.when(held_back, bad_columns).alias("bad_columns"),
         F.when(held_back, F.lit("quarantined")).otherwise(F.lit("prepared")).alias("status"))
     path = write_table(table, f"{out_dir}/prepared.parquet", partition_by=["status"])
-    return Prepared(ranges, n_train, path, ranges_path)
-
-
-def expand(prepared: DataFrame, width: int = len(NUMERIC_FEATURES), keep: Sequence[str] = ()) -> DataFrame:
-    """The ``features`` array as ``s_<i>`` columns."""
-    return prepared.select(*keep, *[F.col("features")[i].alias(n) for i, n in enumerate(scaled_names(width))])
+    return Prepared(ranges, n_train, path, ranges_path, id_col)
 
 
 @dataclass
@@ -170,13 +157,15 @@ def fit_frame(spark: SparkSession, fit: Fit) -> DataFrame:
 
 def scaled_training(records: DataFrame, out_dir: str, seed: int = SPLIT_SEED,
                     normal_label: str = NORMAL_LABEL,
-                    features: Sequence[str] = NUMERIC_FEATURES) -> tuple[DataFrame, Ranges, int]:
-    """Valid normal training rows scaled by their own ranges, written once and persisted."""
-    train = training_rows(records, seed, normal_label, features, keep=["conn_id"])
+                    features: Sequence[str] = NUMERIC_FEATURES,
+                    id_col: str = "conn_id") -> tuple[DataFrame, Ranges, int]:
+    """Vectors of the valid normal training rows, scaled by their own ranges, written once and persisted."""
+    train = training_rows(records, seed, normal_label, features, id_col, keep=[id_col])
     ranges, n = fit_ranges(train, features)
     write_table(ranges_table(records.sparkSession, ranges), f"{out_dir}/feature_ranges.parquet")
-    path = write_table(with_scaled(train, ranges, features), f"{out_dir}/training.parquet")
-    return persist(records.sparkSession.read.parquet(path)), ranges, n
+    scaled = train.select(id_col, F.array(*scaled_cols(ranges, features)).alias("features"))
+    path = write_table(scaled, f"{out_dir}/training.parquet")
+    return persisted_vectors(records.sparkSession.read.parquet(path), id_col), ranges, n
 
 
 def train_detector(records: DataFrame, out_dir: str, k: int = 4, seed: int = KMEANS_SEED,
@@ -210,7 +199,7 @@ def kmeans_fit(records: DataFrame, out_dir: str, k: int = 4, seed: int = KMEANS_
 
 
 def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed: int = KMEANS_SEED,
-            split_seed: int = SPLIT_SEED) -> DataFrame:
+            split_seed: int = SPLIT_SEED, fits_at_once: int = FITS_AT_ONCE) -> DataFrame:
     """One detector per k on the same scaled rows: cost, centres returned and empty clusters."""
     spark = records.sparkSession
     scaled, ranges, n_train = scaled_training(records, out_dir, split_seed)
@@ -224,7 +213,7 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
                 sum(1 for c in prof.clusters if prof.n[c] == 0), fit.wssse)
 
     try:
-        rows = for_each_k(ks, one, sweep_threads(scaled))
+        rows = for_each(ks, one, fits_at_once)
     finally:
         scaled.unpersist()
     return spark.createDataFrame(rows, "k int, n_train bigint, n_centers int, empty_clusters int, wssse double")
@@ -232,44 +221,61 @@ def k_sweep(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES, seed
 
 def detect_anomalies(records: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES,
                      seed: int = KMEANS_SEED, split_seed: int = SPLIT_SEED,
-                     normal_label: str = NORMAL_LABEL) -> DataFrame:
+                     normal_label: str = NORMAL_LABEL, id_col: str = "conn_id",
+                     fits_at_once: int = FITS_AT_ONCE) -> DataFrame:
     """The whole experiment: a per-k, per-split, per-class accuracy report.
 
     Writes the quarantine, training ranges, prepared table, one detector per k
     and the report under ``out_dir``; returns the report read back.
     """
     spark = records.sparkSession
-    prep = prepare_training_set(records, out_dir, split_seed, normal_label)
-    rows = persist(expand(prep.table(spark), keep=["split", "is_normal"]))
-    # MLlib caches the training vectors of each fit itself.
-    train = rows.where(F.col("split") == "train")
+    prep = prepare_training_set(records, out_dir, split_seed, normal_label, id_col=id_col)
+    rows, in_training = prep.table(spark), F.col("split") == "train"
+    train = persisted_vectors(rows.where(in_training), id_col)
+    others = persisted_vectors(rows.where(~in_training), id_col, keep=["split", "is_normal"])
 
     def one(k: int) -> list:
-        centres = fit_kmeans(train, k, seed=seed)
-        det = Detector(k, prep.ranges, tuple(range(len(centres))), tuple(centres), k)
-        # One nearest-centre pass over every prepared row serves calibration and scoring.
-        dist = persist(with_nearest(rows, det.clusters, det.centres)
-                       .select("split", "is_normal", "cluster", "sq", "distance"))
-        try:
-            fit = calibrate_distances(dist.where(F.col("split") == "train"), det)
-            fit.detector.save(spark, f"{out_dir}/models/k={k}")
-            scored = with_verdict(dist.where(F.col("split") != "train"), fit.detector)
-            totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
-            return report_rows(totals, k).collect()
-        finally:
-            dist.unpersist()
+        fit = fit_detector(train, prep.ranges, k, seed)
+        fit.detector.save(spark, f"{out_dir}/models/k={k}")
+        scored = with_verdict(with_nearest(others, fit.detector.clusters, fit.detector.centres), fit.detector)
+        totals = scored.agg(*held_out_aggs()).withColumn("wssse", F.lit(fit.wssse))
+        return report_rows(totals, k).collect()
 
     try:
-        reports = for_each_k(ks, one, sweep_threads(rows))
+        reports = for_each(ks, one, fits_at_once)
         schema = ("k int, split string, is_normal boolean, wssse double, total bigint, correct bigint, "
                   "incorrect bigint, correct_pct bigint, incorrect_pct bigint")
         report = spark.createDataFrame([r for rs in reports for r in rs], schema)
         path = write_table(report, f"{out_dir}/report.parquet")
     finally:
-        rows.unpersist()
+        train.unpersist()
+        others.unpersist()
     return spark.read.parquet(path)
 
 
+def sweep_label_counts(records: DataFrame, vocab: DataFrame, out_dir: str, ks: Sequence[int] = K_VALUES,
+                       seed: int = KMEANS_SEED, split_seed: int = SPLIT_SEED,
+                       fits_at_once: int = FITS_AT_ONCE) -> DataFrame:
+    """Cluster-by-label histogram of all labelled records for one clustering per k.
+
+    One pass over the records finds the nearest centre of every clustering.
+    """
+    spark = records.sparkSession
+    train, ranges, _ = scaled_training(records, out_dir, split_seed)
+    try:
+        fitted = dict(zip(ks, for_each(ks, lambda k: fit_kmeans(train, k, seed=seed), fits_at_once), strict=True))
+    finally:
+        train.unpersist()
+    labelled = with_parsed(records.where(F.col(LABEL).isNotNull()), keep=[LABEL])
+    vectors = labelled.select(LABEL, F.array(*scaled_cols(ranges)).alias("vector"))
+    found = vectors.select(LABEL, *[nearest(F.col("vector"), range(len(centres)), centres)["cluster"].alias(f"k{k}")
+                                    for k, centres in fitted.items()])
+    choices = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("cluster")) for k in fitted])
+    counts = found.select(LABEL, F.inline(choices)).groupBy("k", "cluster", LABEL).agg(F.count("*").alias("c"))
+    clusters = spark.createDataFrame([(k, c) for k, centres in fitted.items() for c in range(len(centres))], "k int, cluster int")
+    return label_histogram(counts, vocab, clusters)
+
+
 def select_k(report: DataFrame) -> DataFrame:
     """Choose k on the eval sets: the highest balanced accuracy, ties to the smaller k.
 
@@ -299,20 +305,89 @@ def select_k(report: DataFrame) -> DataFrame:
             .orderBy("k"))
 
 
-def refit_and_evaluate(records: DataFrame, det: Detector, out_dir: str, rounds: int = 3,
-                       seed: int = SPLIT_SEED, normal_label: str = NORMAL_LABEL) -> DataFrame:
-    """Refine stored centres by Lloyd rounds, recalibrate on training rows, report held-out accuracy.
+def refit(records: DataFrame, det: Detector, out_dir: str, rounds: int = 3, seed: int = SPLIT_SEED,
+          normal_label: str = NORMAL_LABEL) -> Detector:
+    """Stored centres refined by Lloyd rounds, with thresholds of the training rows; written under ``out_dir``.
 
-    Deterministic: no random initialisation is involved.  Writes the refined
-    detector under ``out_dir``.
+    Deterministic: no random initialisation is involved.
     """
-    spark = records.sparkSession
     train = persist(with_scaled(training_rows(records, seed, normal_label, keep=["conn_id"]), det.ranges))
     try:
         centres, _, _ = lloyd_refine(train, det.clusters, det.centres, rounds)
         fit = calibrate(train, det.with_centres(det.clusters, centres))
     finally:
         train.unpersist()
-    fit.detector.save(spark, f"{out_dir}/detector")
-    scored = score_frame(held_out(records, seed, normal_label), fit.detector, ["split", "is_normal"])
+    fit.detector.save(records.sparkSession, f"{out_dir}/detector")
+    return fit.detector
+
+
+def refit_and_evaluate(records: DataFrame, det: Detector, out_dir: str, rounds: int = 3,
+                       seed: int = SPLIT_SEED, normal_label: str = NORMAL_LABEL) -> DataFrame:
+    """Held-out accuracy of the detector after :func:`refit`."""
+    refined = refit(records, det, out_dir, rounds, seed, normal_label)
+    scored = score_frame(held_out(records, seed, normal_label), refined, ["split", "is_normal"])
     return report_rows(scored.agg(*held_out_aggs()), None, include_k=False)
+
+
+def unseen_accuracy(records: DataFrame, det: Detector, out_dir: str, rounds: int = 3,
+                    seed: int = SPLIT_SEED, normal_label: str = NORMAL_LABEL) -> DataFrame:
+    """Held-out accuracy after :func:`refit`, apart for records whose features equal a training record's.
+
+    Features are compared as numbers (bad cells 0).  Copies are counted before
+    they meet the training set, so a record that repeats often is one row there.
+    """
+    refined = refit(records, det, out_dir, rounds, seed, normal_label)
+    values = F.array(*lenient_cols()).alias("values")
+    known = training_rows(records, seed, normal_label, keep=[]).select(values).distinct().withColumn("seen", F.lit(True))
+    parsed = with_parsed(held_out(records, seed, normal_label), keep=["split", "is_normal"]).select("*", values)
+    kinds = with_verdict(score_parsed(parsed, refined), refined).groupBy("values", "split", "is_normal", "flagged").count()
+    cell = ["split", "is_normal", "seen"]
+    correct = F.sum(F.when(F.col("flagged") != F.col("is_normal"), F.col("count")).otherwise(0))
+    found = (kinds.join(known, "values", "left").withColumn("seen", F.col("seen").isNotNull())
+             .groupBy(*cell).agg(F.sum("count").alias("total"), correct.alias("correct")))
+    cells = [(split, normal, seen) for split in HELD_OUT_SPLITS for normal in (True, False) for seen in (True, False)]
+    total, right = F.coalesce("total", F.lit(0)), F.coalesce("correct", F.lit(0))
+    return records.sparkSession.createDataFrame(cells, "split string, is_normal boolean, seen boolean").join(
+        found, cell, "left").select(*cell, total.alias("total"), right.alias("correct"), (total - right).alias("incorrect"),
+                                    pct(right, total).alias("correct_pct"))
+
+
+def weekly_backtest(records: DataFrame, out_dir: str, k: int = 4, seed: int = KMEANS_SEED,
+                    normal_label: str = NORMAL_LABEL, id_col: str = "conn_id",
+                    fits_at_once: int = FITS_AT_ONCE) -> DataFrame:
+    """Accuracy in every week (from Monday) of a detector trained on all normal traffic before it.
+
+    The parsed records are written once, by week, so that a fit reads only the
+    weeks before and a verdict only its own.  Weeks without training rows are left out.
+    """
+    spark, day = records.sparkSession, F.to_date("captured_at")
+    parsed = with_parsed(records.where(F.col(LABEL).isNotNull()), keep=[id_col, "captured_at", LABEL])
+    path = write_table(parsed.select(
+        id_col, (F.col(LABEL) == normal_label).alias("is_normal"), is_valid().alias("valid"),
+        *[value.alias(PREFIX + name) for name, value in zip(NUMERIC_FEATURES, lenient_cols(), strict=True)],
+        F.date_sub(day, F.weekday(day)).alias("week")), f"{out_dir}/parsed.parquet", partition_by=["week"])
+    table = spark.read.parquet(path)
+
+    def one(week: date) -> list:
+        before = table.where((F.col("week") < week) & F.col("is_normal") & F.col("valid"))
+        if before.isEmpty():
+            return []
+        ranges, n_train = fit_ranges(before)
+        train = persisted_vectors(before.select(id_col, F.array(*scaled_cols(ranges)).alias("features")), id_col)
+        try:
+            det = fit_detector(train, ranges, k, seed).detector
+        finally:
+            train.unpersist()
+        det.save(spark, f"{out_dir}/models/week={week}")
+        scored = with_verdict(score_parsed(table.where(F.col("week") == week).drop("week", "valid"), det), det)
+        counts = {normal: (total, flagged) for normal, total, flagged in scored.groupBy("is_normal").agg(
+            F.count("*"), F.count_if("flagged")).collect()}
+        return [(week, normal, n_train, *counts.get(normal, (0, 0))) for normal in (True, False)]
+
+    weeks = sorted(week for (week,) in table.select("week").distinct().collect())
+    rows = [row for found in for_each(weeks, one, fits_at_once) for row in found]
+    correct = F.when(F.col("is_normal"), F.col("total") - F.col("flagged")).otherwise(F.col("flagged"))
+    return spark.createDataFrame(
+        rows, "week_start date, is_normal boolean, n_train bigint, total bigint, flagged bigint").select(
+        "week_start", "is_normal", "n_train", "total", correct.alias("correct"),
+        (F.col("total") - correct).alias("incorrect"), pct(correct, F.col("total")).alias("correct_pct"))

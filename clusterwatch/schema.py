@@ -53,6 +53,7 @@ DEFAULT_MODEL_ID = 101
 CONN_RECORDS = "conn_records"
 CONN_LINES = "conn_lines"
 LIVE_TRAFFIC = "live_traffic"
+LIVE_LABELS = "live_labels"
 DETECTOR_RANGES = "detector_ranges"
 DETECTOR_CENTERS = "detector_centers"
 DETECTOR_THRESHOLDS = "detector_thresholds"

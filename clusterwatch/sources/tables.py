@@ -17,19 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer splits than the cluster has cores over all of them.
-
-    A small file with a single row group is read by one task; a large table
-    already arrives in many more splits than there are cores and is returned
-    unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 replace: bool = False) -> str:
     """Write ``df`` as parquet at ``path``; returns the path.

@@ -21,7 +21,7 @@ from clusterwatch.functions.splits import pct
 from clusterwatch.operators.scoring import score_frame
 from clusterwatch.schema import LABEL, NUMERIC_FEATURES
 from clusterwatch.sources.detector import Detector
-from clusterwatch.sources.landing import accepted_records, classify, quarantined_lines
+from clusterwatch.sources.landing import classify, landed_table
 from clusterwatch.sources.tables import stream_path
 
 
@@ -35,8 +35,8 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, output_mode: str = "append",
-           fmt: str = "parquet") -> StreamingQuery:
-    writer = (df.writeStream.format(fmt).outputMode(output_mode)
+           fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    writer = (df.writeStream.format(fmt).outputMode(output_mode).partitionBy(*partition_by)
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -121,21 +121,15 @@ def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, si
     return writer.start()
 
 
-def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, quarantine: str,
-                        checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Parse, validate and score newly landed lines; malformed lines go to a quarantine table.
+def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse, validate and score newly landed lines.
 
-    Returns the two running queries (scored lines, quarantined lines), each
-    with its own checkpoint under ``checkpoint``.
+    The one output table is partitioned by ``status``: ``accepted`` lines have a
+    verdict, ``quarantined`` ones their text and number of fields.
     """
-    def lines() -> DataFrame:
-        raw = read_stream(spark, source, max_files_per_trigger)
-        return classify(raw.dropDuplicates(["line_id"]))
-
-    accepted = accepted_records(lines())
-    scored = score_frame(accepted, det, ["line_id", "file_name", "line_no", LABEL]).select(
-        "line_id", "file_name", "line_no", LABEL, "cluster", "distance", "flagged")
-    q1 = _start(scored, sink, f"{checkpoint}/scored", available_now)
-    q2 = _start(quarantined_lines(lines()), quarantine, f"{checkpoint}/quarantine", available_now)
-    return [q1, q2]
+    lines = classify(read_stream(spark, source, max_files_per_trigger).dropDuplicates(["line_id"]))
+    scored = score_frame(landed_table(lines), det, ["line_id", "file_name", "line_no", LABEL, "n_fields", "line", "status"])
+    verdict = [F.when(F.col("status") == "accepted", F.col(name)).alias(name) for name in ("cluster", "distance", "flagged")]
+    return _start(scored.select("line_id", "file_name", "line_no", LABEL, *verdict, "n_fields", "line", "status"),
+                  sink, checkpoint, available_now, partition_by=("status",))

@@ -6,7 +6,6 @@ from clusterwatch.sources.tables import read_table
 
 
 def _records(spark, folder):
-    # The table as stored; jobs spread tiny inputs over all cores first, large ones never.
     return read_table(spark, folder, "conn_records")
 
 
@@ -14,10 +13,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_has_no_shuffle_and_no_python(spark, sf001):
+def test_scoring_has_no_shuffle_and_one_vectorised_function(spark, sf001):
     plan = _plan(scoring.score_connections(_records(spark, sf001), jobs._detector(spark, sf001)))
     assert "Exchange" not in plan
-    for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+    assert plan.count("ArrowEvalPython") == 1
+    for node in ("BatchEvalPython", "MapInPandas"):
         assert node not in plan
 
 
@@ -35,11 +35,3 @@ def test_reports_aggregate_partially(spark, sf001):
     assert "partial_count" in plan
     assert plan.count("Exchange") == 1
 
-
-def test_only_small_inputs_are_spread(spark):
-    from clusterwatch.sources.tables import spread_if_small
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_if_small(one).rdd.getNumPartitions() == cores
-    assert spread_if_small(many) is many

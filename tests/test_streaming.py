@@ -83,17 +83,16 @@ def test_landing_stream_equals_batch_ingest(spark, sf0001, tmp_path):
     from clusterwatch.sources import landing as lines
     det = load_detector(spark, sf0001, 101)
     src = os.path.join(sf0001, "conn_lines.parquet")
-    qs = live.score_landing_files(spark, src, det, str(tmp_path / "scored"), str(tmp_path / "quarantine"),
-                                  str(tmp_path / "ckpt"))
-    for q in qs:
-        q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "scored"))
+    live.score_landing_files(spark, src, det, str(tmp_path / "landed"), str(tmp_path / "ckpt")).awaitTermination()
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    got = landed.where("status = 'accepted'").drop("n_fields", "line", "status")
     classified = lines.classify(lines.distinct_lines(read_table(spark, sf0001, "conn_lines")))
     want = score_frame(lines.accepted_records(classified), det, ["line_id", "file_name", "line_no", "label"]).select(
         "line_id", "file_name", "line_no", "label", "cluster", "distance", "flagged")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert quarantined.count() == classified.where("status = 'quarantined'").count()
+    columns = ["line_id", "n_fields", "line"]
+    quarantined = landed.where("status = 'quarantined'").select(columns)
+    assert sorted(quarantined.collect()) == sorted(lines.quarantined_lines(classified).select(columns).collect())
 
 
 def test_event_time_windows_survive_restart(spark, sf0001, landing, tmp_path):
