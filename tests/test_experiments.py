@@ -92,7 +92,7 @@ def test_backtest_trains_on_earlier_weeks_only(spark, records, tmp_path):
 
 
 def test_vectors_hold_the_lenient_values(records):
-    vectors = {r.conn_id: list(r.vector) for r in features.assemble_vectors(records).limit(500).collect()}
+    vectors = {r.conn_id: r.vector.toArray().tolist() for r in features.assemble_vectors(records).limit(500).collect()}
     values = {r.conn_id: r.features for r in features.coerce_lenient(records).collect()}
     assert all(str(vectors[i]) == str([float(x) for x in values[i]]) for i in vectors)
 
