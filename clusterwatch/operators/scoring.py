@@ -5,7 +5,7 @@ greater than that cluster's threshold.  Another cluster's wider threshold
 never rescues it; a record exactly on the threshold is not flagged; a null
 distance (NaN vector) or a null threshold (empty cluster) flags nothing.
 
-Scoring is one narrow projection with the detector compiled into literals,
+Scoring is one narrow projection that carries the detector with it,
 so it never shuffles data rows; the reports are global or per-label partial
 aggregates over that projection.
 """

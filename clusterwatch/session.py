@@ -17,11 +17,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Settings the jobs rely on.  Scoring compiles a detector into one wide
-# expression (k centres x 38 features); Catalyst's constraint propagation
-# re-derives every constraint for each projected alias and grows with that
-# width, so planning a single scoring query could take minutes.  It only
-# infers redundant not-null filters here, so the jobs turn it off.
+# Settings the jobs rely on.  Catalyst's constraint propagation re-derives every
+# constraint for each of the 38 parsed and scaled features, which made planning
+# slow; it only infers redundant not-null filters here, so the jobs turn it off.
 JOB_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     # Streams remember every id they have seen, which may not fit in memory.

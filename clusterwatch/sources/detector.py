@@ -6,8 +6,8 @@ A detector is three small tables, O(k x 38) values in all:
 * centres    ``(model_id, k, cluster, center)``   -- centre coordinates in scaled space;
 * thresholds ``(model_id, cluster, n_members, threshold)`` -- null for an empty cluster.
 
-It is read once per job into a :class:`Detector` and then compiled into
-literal column expressions, so scoring needs no join and no shuffle.
+It is read once per job into a :class:`Detector` that column expressions carry
+to the tasks, so scoring needs no join and no shuffle.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """Streaming scoring of live traffic and of newly landed capture lines.
 
-Each job loads its detector once when it starts (three small tables) and
-compiles it into literal expressions, so scoring a micro-batch is a narrow
-projection.  Output goes to a file sink with a checkpoint folder: Spark's
+Each job loads its detector once when it starts (three small tables), so
+scoring a micro-batch is a narrow projection.  Output goes to a file sink with a checkpoint folder: Spark's
 file sink commits each micro-batch exactly once, so a stop and restart
 resumes where the checkpoint left off, without loss or duplicates.
 
