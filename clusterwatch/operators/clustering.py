@@ -97,16 +97,17 @@ def fit_kmeans(scaled: DataFrame, k: int, seed: int = 1, max_iter: int = MAX_ITE
 
     ``scaled`` carries either the ``s_`` columns or, from
     :func:`vectors_for_mllib`, the ``features`` vector column.  Fewer than k
-    centres come back when the rows hold fewer distinct points.  When the
-    input is persisted MLlib iterates over it directly; otherwise it keeps a
-    copy of its own for the fit, so a sweep persists the vectors once.
+    centres come back when the rows hold fewer distinct points.  MLlib keeps a
+    copy of the points as objects for the fit: its rounds take half as long as
+    over a persisted table, whose vectors are decoded each time.
     """
     if VECTOR in scaled.columns:
         vectors = scaled
     else:
         vectors = vectors_for_mllib(scaled, sum(1 for c in scaled.columns if c.startswith(SCALED)))
+    vectors = vectors.select(F.col(VECTOR).alias("point"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initSteps=init_steps, tol=tol,
-                   featuresCol=VECTOR, predictionCol="prediction").fit(vectors)
+                   featuresCol="point", predictionCol="prediction").fit(vectors)
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
