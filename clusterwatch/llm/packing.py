@@ -34,10 +34,16 @@ ROUNDS = 4
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Strings that are one token of their own wherever they stand in a text, with their ids.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
 @lru_cache(2)
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
+def _encoder(ranks: bytes, special_tokens: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    for token, _ in special_tokens:
+        merges.pop(token.encode(), None)
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(special_tokens))
 
 
 def cut(ids: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, np.ndarray]]:
@@ -48,24 +54,27 @@ def cut(ids: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, np.ndarray
 
 
 def tokenize(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
-             capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False) -> DataFrame:
+             capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False,
+             special_tokens: dict[str, int] = SPECIAL_TOKENS) -> DataFrame:
     """The pieces of every row of ``docs``: its id, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A document's ids are those of its whole text (null: empty), then ``end_id``.
     ``ranks_file`` is a byte-pair vocabulary on the submitting machine, one
-    base64 token and its id a line; strings of special tokens count as text.
+    base64 token and its id a line; ``special_tokens`` are found in texts, too.
     The checksum is that of the ids as little-endian unsigned 32-bit numbers.
     With ``keep_ids`` the pieces also have their ``ids``.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, about 1 MB
 
+    special = tuple(special_tokens.items())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        encoder = _encoder(ranks.value, special)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 cuts = cut(ids, capacity)
                 rows += [row] * len(cuts)
                 pieces += [(i, start, len(part), zlib.crc32(part.tobytes()), part) for i, (start, part) in enumerate(cuts)]
