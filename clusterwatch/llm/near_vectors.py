@@ -3,8 +3,12 @@
 Every pass hashes a vector to the signs of its products with random directions
 and orders the vectors by these bits, so that vectors at a small angle tend to
 lie close to each other.  Each vector is compared with the next ones in that
-order; a window slides on for as long as it still finds links.  Passes have
-directions of their own, and the links of all passes are united.
+order.  Passes have directions of their own, and the links of all passes are
+united into groups.
+
+A window sees only some of the links of a large group.  The links inside groups
+are therefore counted by comparing all members, in blocks: a large group is
+spread over many tasks, and only counts leave them, never pairs.
 
 Equal vectors are compared once and counted, so a vector that fills a third of
 the table costs no more than any other.
@@ -25,6 +29,7 @@ from clusterwatch.llm.storage import stored
 MIN_COSINE = 0.98
 PASSES = 16
 WINDOW = 32
+MEMBERS = 512  # of a group, compared with as many others in one place
 _BITS = 32
 _BLOCK = 20_000
 
@@ -33,23 +38,23 @@ def _projections(size: int, passes: int) -> np.ndarray:
     return np.random.default_rng([11, size]).standard_normal((size, passes * _BITS))
 
 
-def _neighbours(labels: np.ndarray, vectors: np.ndarray, min_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places (i, j) of linked vectors, j following i within the window, which grows while it finds links."""
-    found_i, found_j, step = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
-    while step < len(vectors):
+def _neighbours(groups: np.ndarray, vectors: np.ndarray, min_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (i, j) of linked vectors of one group, j following i within the window."""
+    found_i, found_j = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, min(window + 1, len(vectors))):
         cosine = np.einsum("ij,ij->i", vectors[:-step], vectors[step:])
-        i = np.flatnonzero((cosine >= min_cosine) & (labels[:-step] == labels[step:]))
-        if step > window and not len(i):
-            break
+        i = np.flatnonzero((cosine >= min_cosine) & (groups[:-step] == groups[step:]))
         found_i.append(i)
         found_j.append(i + step)
-        step += 1
     return np.concatenate(found_i), np.concatenate(found_j)
 
 
 def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES,
                    window: int = WINDOW) -> DataFrame:
-    """Distinct links (``a`` < ``b``) between rows (``id`` long, ``label``, ``vector`` of doubles) of equal label."""
+    """Distinct links (``a`` < ``b``) between rows (``id`` long, ``label``, ``vector`` of doubles) of equal label.
+
+    Of a large group there are enough links to connect it, not all.
+    """
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(1).to_pylist()
@@ -97,6 +102,39 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: i
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def links_inside(members: DataFrame, min_cosine: float = MIN_COSINE, block: int = MEMBERS) -> DataFrame:
+    """(``id``, ``others``) for every row of ``members``: the ``copies`` of other rows of its ``component`` that it links to.
+
+    ``members`` has ``id``, ``component``, ``copies`` and ``vector``.  Those of a
+    component are dealt to blocks, and every two blocks are compared in one place.
+    """
+    crowded = stored(members.groupBy("component").count().where(F.col("count") > block)
+                     .select("component", F.ceil(F.col("count") / block).cast("int").alias("blocks")), "crowded_groups")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = members.join(crowded, "component", "left").select(
+        "id", "component", "copies", "vector", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        own, other, copies = (table[name].to_numpy() for name in ("own", "other", "copies"))
+        vectors = np.array(table["vector"].to_pylist())
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        others = np.zeros(len(own), np.int64)
+        if own[0] == other[0]:
+            linked = vectors @ vectors.T >= min_cosine
+            np.fill_diagonal(linked, False)
+            others += linked @ copies
+        else:
+            low, high = np.flatnonzero(own < other), np.flatnonzero(own > other)
+            linked = vectors[low] @ vectors[high].T >= min_cosine
+            others[low], others[high] = linked @ copies[high], copies[low] @ linked
+        return pa.table({"id": table["id"], "others": others})
+
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return (dealt.groupBy("component", *pair).applyInArrow(compare, "id long, others long")
+            .groupBy("id").agg(F.sum("others").alias("others")))
+
+
 def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                  min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
     """Per row of ``embeddings``: its id, ``n_links`` and ``component_id``, the smallest id in reach over links.
@@ -116,10 +154,9 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
                      .agg(F.min("id").alias("class"), F.count("*").alias("copies")), "classes")
     links = stored(linked_vectors(classes.select(F.col("class").alias("id"), "label", "vector"), min_cosine, passes, window),
                    "vector_links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (both.join(classes.select(F.col("class").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("class")).agg(F.sum("copies").alias("others")))
     groups = connected_components(links).withColumnRenamed("node", "class")
+    members = stored(classes.join(groups, "class").select(F.col("class").alias("id"), "component", "copies", "vector"), "members")
+    linked = links_inside(members, min_cosine).withColumnRenamed("id", "class")
     found = stored(classes.join(linked, "class", "left").join(groups, "class", "left").select(
         "label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "class").alias("component_id")), "linked_classes")
