@@ -23,10 +23,14 @@ def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = stored(kept, "kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("id")).agg(first.alias("first"), F.count("*").alias("n"))
+    # Most documents are alone; only the others are listed, so that their texts needn't be shuffled.
+    listed = stored(ids.where("n > 1 or not first"), "listed")
+    repeated = listed.where("first")
+    alone = docs.join(listed, docs["doc_id"].eqNullSafe(listed["id"]), "left_anti")
+    once = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
