@@ -16,7 +16,7 @@ reachability counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     runs = zip(*(words[i:] for i in range(shingle_words))) if len(words) > shingle_words else iter([words])
     tally, total = np.zeros(64, np.int64), max(1, len(words) - shingle_words + 1)
     for _ in range(0, total, _ROUND):
-        hashes = b"".join([digest(join(run), SEED) for run, _ in zip(runs, range(_ROUND))])
+        hashes = b"".join([digest(join(run), SEED) for run in islice(runs, _ROUND)])
         tally += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * tally > total).tobytes(), "big")
 
