@@ -29,6 +29,7 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 PARTITION_PIECES = 2000
 ROUNDS = 4
+_TEXTS = 1000  # tokenized at once, which bounds the memory that their ids take
 
 #: How a text is cut before byte pairs are merged: English contractions, words, numbers, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,7 +72,7 @@ def tokenize(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, special)
-        for batch in batches:
+        for batch in (batch.slice(start, _TEXTS) for batch in batches for start in range(0, batch.num_rows, _TEXTS)):
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
@@ -169,3 +170,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
             break
         left = placed.where("not stands").select(*columns)
     return done
+
+
+def pack_by_length(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Like :func:`pack`, for pieces with large columns such as ``ids``: only lengths take part in the rounds.
+
+    The other columns are shuffled once, when each piece gets its place.
+    """
+    pieces = stored(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "tokens")
+    places = stored(pack(pieces.select("piece_key", "length"), capacity).drop("length"), "places")
+    # The places are hashed, so that the large rows needn't be sorted.
+    return pieces.join(places.hint("shuffle_hash"), "piece_key").drop("piece_key")

@@ -46,8 +46,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences; the vocabulary is in the folder TOKENIZER_DIR."""
-    return packing.pack(packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    """Place the documents' tokens, ``ids``, in sequences; the vocabulary is in the folder TOKENIZER_DIR."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_by_length(packing.tokenize(docs, vocabulary, keep_ids=True))
 
 
 STAGES = [
