@@ -145,13 +145,20 @@ def closest(texts: list[str | None], prototypes: dict[str, np.ndarray]) -> tuple
 
 
 def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, by :func:`identify`; all columns stay as they are."""
+    """The rows of ``docs`` whose text has a language, by :func:`identify`; all columns stay as they are.
+
+    Without prototypes no language can be told apart, and every text with letters stays.
+    """
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, _ = closest(batch.column(place).to_pylist(), prototypes)
-            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            if prototypes:
+                kept = [lang != UNDETERMINED for lang in closest(texts, prototypes)[0]]
+            else:
+                kept = [any(map(str.isalpha, text or "")) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
