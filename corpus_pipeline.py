@@ -35,9 +35,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    leaked = stored(found.where("hits is not null").select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    key = F.xxhash64("doc_id", "text")  # ids may be null or repeated
+    found = decontamination.contamination(docs.select(key.alias("key"), "text"), read_table(spark, data_dir, "benchmark"), "key")
+    leaked = stored(found.where("hits is not null").select("key").distinct(), "leaked")
+    return docs.join(leaked, key == leaked["key"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
