@@ -3,7 +3,9 @@
 Spark counts the words and the pairs of neighbours of the training texts and
 writes them as sorted arrays of hashes and counts, cut into shards.  The
 workers that score texts map these files into memory and search them, so the
-model may be larger than a worker's memory and is read only where needed.
+model may be larger than a worker's memory and is read only where needed.  Where
+the shared folder is in a store that only Spark reads, the words and pairs to look
+up are sent to the shards instead.
 
 A word counts by its 64-bit hash, a pair by the upper halves of its two words'
 hashes.  The shard of a pair depends on its first word and three bits of the
@@ -14,16 +16,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterwatch.llm.storage import stored
 from clusterwatch.session import new_run_dir
 
 START, END = b" ", b"\n"  # no word holds white space
@@ -84,18 +86,23 @@ class HashArrays:
 
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         if shard not in self._open:
-            path = self.files[shard]
-            data = np.memmap(SparkFiles.get(path[1:]) if path[0] == "@" else path, np.uint8, "r")
-            rows = len(data) // (8 + 8 * self.width)  # the writer ends each file with a line feed
-            keys = data[:8 * rows].view(np.uint64)
-            self._open[shard] = keys, data[8 * rows:8 * rows * (1 + self.width)].view(np.float64).reshape(rows, self.width)
+            self.open(shard, np.memmap(self.files[shard], np.uint8, "r"))
         return self._open[shard]
 
+    def open(self, shard: int, data: np.ndarray) -> None:
+        """Use ``data``, the bytes of a shard's file."""
+        rows = len(data) // (8 + 8 * self.width)  # the writer ends each file with a line feed
+        keys = data[:8 * rows].view(np.uint64)
+        self._open[shard] = keys, data[8 * rows:8 * rows * (1 + self.width)].view(np.float64).reshape(rows, self.width)
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return (_pair_shard if self.pairs else _word_shard)(keys, self.shards)
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The numbers of each key, zeros for keys that aren't there."""
         wanted, back = np.unique(keys, return_inverse=True)
         out = np.zeros((len(wanted), self.width))
-        shard_of = (_pair_shard if self.pairs else _word_shard)(wanted, self.shards)
+        shard_of = self.shard_of(wanted)
         order = np.argsort(shard_of, kind="stable")
         bounds = np.searchsorted(shard_of[order], np.arange(self.shards + 1))
         for shard in self.files:
@@ -145,17 +152,13 @@ def _write_arrays(rows: DataFrame, numbers: list[str], shards: int, path: str) -
 
 
 def _open_arrays(spark: SparkSession, path: str, kind: int, shards: int, width: int, pairs: bool = False) -> HashArrays:
-    """The arrays of a kind: files in a mounted folder are used where they are, others are sent to the workers by Spark."""
+    """The arrays of a kind; files outside mounted folders keep their address, which only Spark can read."""
     files = {}
     for uri in spark.read.format("binaryFile").load(path).inputFiles():
         found = re.search(r"/kind=(\d+)/shard=(\d+)/", uri)
         if found and int(found[1]) == kind:
             parts = urlparse(uri)
-            if parts.scheme in ("", "file"):
-                files[int(found[2])] = unquote(parts.path)
-            else:
-                spark.sparkContext.addFile(uri)
-                files[int(found[2])] = "@" + unquote(parts.path.rpartition("/")[2])
+            files[int(found[2])] = unquote(parts.path) if parts.scheme in ("", "file") else uri
     return HashArrays(files, shards, width, pairs)
 
 
@@ -180,6 +183,7 @@ class Model:
     pair_discounts: np.ndarray
     place_discounts: np.ndarray
     place_share: float
+    folder: str = ""
 
     def chances(self, before: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The probability of each word given the one before it."""
@@ -288,7 +292,66 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     return Model(
         _open_arrays(spark, f"{folder}/counts", 1, shards, 1), _open_arrays(spark, f"{folder}/counts", 2, shards, 1, True),
         _open_arrays(spark, f"{folder}/places", 0, shards, 5), int(words[1]), int(words[0]), int(codes), int(pairs[0]),
-        _discounts(pairs[2:]), place_discounts, taken / pairs[0] if pairs[0] else 1.0)
+        _discounts(pairs[2:]), place_discounts, taken / pairs[0] if pairs[0] else 1.0, folder)
+
+
+def _score_in_store(rows: DataFrame, model: Model, schema: str) -> DataFrame:
+    """Scores of ``rows`` (``id``, ``text``) by a model that only Spark can read: each shard is read once, by one task."""
+    spark, names = rows.sparkSession, {0: "places", 1: "words", 2: "pairs"}
+    tables = {kind: getattr(model, name) for kind, name in names.items()}
+    empty = {kind: replace(table, files={}, _open={}) for kind, table in tables.items()}
+    plain = replace(model, **{name: empty[kind] for kind, name in names.items()})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in _portions(batch.column(1).to_pylist()):
+                part = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays([0, len(texts)], pa.concat_arrays([column])) for column in part.columns], ["ids", "texts"])
+                start += len(texts)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion, texts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                hashes, lengths = token_hashes(texts)
+                before, codes = _codes(hashes, lengths)
+                asked = []
+                for kind, keys in ((0, np.concatenate([codes, before])), (1, hashes), (2, (before << np.uint64(32)) | codes)):
+                    keys = np.unique(keys)
+                    shard_of = empty[kind].shard_of(keys)
+                    asked += [(kind, int(shard), portion, keys[shard_of == shard].tobytes()) for shard in np.unique(shard_of)]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                    zip(*asked), (pa.int32(), pa.int32(), pa.int64(), pa.binary()))], ["kind", "shard", "portion", "keys"])
+
+    def answer(asked: pa.Table, files: pa.Table) -> pa.Table:
+        found = []
+        if len(asked) and len(files):
+            kind, shard = files["kind"][0].as_py(), files["shard"][0].as_py()
+            table = replace(empty[kind], files={shard: ""}, _open={})
+            table.open(shard, np.frombuffer(files["content"][0].as_py(), np.uint8))
+            found = [(kind, shard, portion, keys + table.find(np.frombuffer(keys, np.uint64)).tobytes())
+                     for portion, keys in zip(asked["portion"].to_pylist(), asked["keys"].to_pylist(), strict=True)]
+        columns = zip(*found) if found else [()] * 4
+        return pa.table([pa.array(column, kind) for column, kind in zip(
+            columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary()))], ["kind", "shard", "portion", "data"])
+
+    def score(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        own = {kind: replace(table, files={}, _open={}) for kind, table in empty.items()}
+        for kind, shard, data in zip(*(answers[name].to_pylist() for name in ("kind", "shard", "data")), strict=True):
+            own[kind].files[shard] = ""
+            own[kind].open(shard, np.frombuffer(data, np.uint8))
+        found = replace(plain, **{name: own[kind] for kind, name in names.items()}).score(portion["texts"][0].as_py())
+        return pa.table([portion["ids"][0].values, *map(pa.array, found.values())], ["id", *found])
+
+    kind_of_id = rows.schema["id"].dataType.simpleString()
+    portions = stored(rows.mapInArrow(gather, f"ids array<{kind_of_id}>, texts array<string>")
+                      .withColumn("portion", F.monotonically_increasing_id()), "portions")
+    files = [spark.read.format("binaryFile").load(f"{model.folder}/{name}").select("kind", "shard", "content") for name in ("counts", "places")]
+    asked = portions.select("portion", "texts").mapInArrow(ask, "kind int, shard int, portion long, keys binary")
+    answers = (asked.groupBy("kind", "shard").cogroup(files[0].unionByName(files[1]).groupBy("kind", "shard"))
+               .applyInArrow(answer, "kind int, shard int, portion long, data binary"))
+    return portions.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -304,4 +367,5 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
+    in_store = any(":/" in path for path in model.words.files.values())
+    return (_score_in_store(rows, model, schema) if in_store else rows.mapInArrow(score, schema)).withColumnRenamed("id", id_col)
