@@ -74,6 +74,13 @@ def as_replies(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tur
                        F.col(role_col).alias("role"), F.col(text_col).alias("text"), F.lit(0.0).alias("score"))
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``conv`` and ``key``; a null ``conv`` is a conversation like any other."""
+    right = right.withColumnsRenamed({"conv": "_conv", key: f"_{key}"})
+    same = F.col("conv").eqNullSafe(F.col("_conv")) & (F.col(key) == F.col(f"_{key}"))
+    return left.join(right, same, how).drop("_conv", f"_{key}")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """(``conv``, ``leaf``, ``message``, ``above``) for each message on each path, ``above`` steps over its leaf.
 
@@ -82,18 +89,18 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """
     keys = messages.select("conv", "message", "parent")
     known = keys.select("conv", F.col("message").alias("parent"))
-    up = stored(keys.join(known, ["conv", "parent"], "left_semi").select("conv", "message", "parent"), "replies")
-    leaves = keys.join(up.select("conv", F.col("parent").alias("message")), ["conv", "message"], "left_anti")
+    up = stored(_join(keys, known, "parent", "left_semi").select("conv", "message", "parent"), "replies")
+    leaves = _join(keys, up.select("conv", F.col("parent").alias("message")), "message", "left_anti")
     paths = leaves.select("conv", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("above"))
     reach, most = 1, keys.groupBy("conv").count().agg(F.max("count")).first()[0] or 0
     while not up.isEmpty():
         if reach >= most:
             raise ValueError("replies form a ring")
-        further = paths.join(up, ["conv", "message"]).select(
+        further = _join(paths, up, "message").select(
             "conv", "leaf", F.col("parent").alias("message"), (F.col("above") + reach).alias("above"))
         paths = stored(paths.unionByName(further), "paths")
         onward = up.select("conv", F.col("message").alias("parent"), F.col("parent").alias("ancestor"))
-        up = stored(up.join(onward, ["conv", "parent"]).select("conv", "message", F.col("ancestor").alias("parent")), "replies")
+        up = stored(_join(up, onward, "parent").select("conv", "message", F.col("ancestor").alias("parent")), "replies")
         reach *= 2
     return paths
 
@@ -111,7 +118,7 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
                    F.coalesce("score", F.lit(0.0)).alias("score"))
     unique = messages.groupBy("conv", "message").agg(F.min(row).alias("row")).select("conv", "message", "row.*")
     messages = stored(unique, "messages")
-    steps = reply_paths(messages).join(messages.drop("parent"), ["conv", "message"])
+    steps = _join(reply_paths(messages), messages.drop("parent"), "message")
     path = F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("place"), "role", "text")))
     paths = steps.groupBy("conv", "leaf").agg(F.avg("score").alias("score"), path.alias("turns"))
     # The first ranking, within parts of a conversation, keeps the second one small.
