@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,35 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
+class Encoder:
+    """Token ids of texts under a byte-pair vocabulary, however long their runs of white space are.
+
+    The library gives up on a text whose white space overflows the stack of its
+    split pattern.  Such a text is cut around its long runs, each of which the
+    pattern takes as one piece, but for a last character that precedes a word.
+    """
+
+    def __init__(self, ranks: bytes, special_tokens: dict[str, int]) -> None:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        for token in special_tokens:
+            merges.pop(token.encode(), None)
+        self._texts = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special_tokens)
+        self._spaces = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+        ends = "".join(rf"|(?={regex.escape(token)})" for token in special_tokens)
+        self._long_spaces = regex.compile(rf"(\p{{White_Space}}{{1000,}})(?:(?!\P{{White_Space}}){ends})")
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._texts.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts = self._long_spaces.split(text)
+            return np.concatenate([self._spaces.encode_to_numpy(part) if i % 2 else
+                                   self._texts.encode_to_numpy(part, allowed_special="all") for i, part in enumerate(parts)])
+
+
 @lru_cache(2)
-def _encoder(ranks: bytes, special_tokens: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    for token, _ in special_tokens:
-        merges.pop(token.encode(), None)
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(special_tokens))
+def _encoder(ranks: bytes, special_tokens: tuple[tuple[str, int], ...]) -> Encoder:
+    return Encoder(ranks, dict(special_tokens))
 
 
 def cut(ids: np.ndarray, capacity: int = CAPACITY) -> list[tuple[int, np.ndarray]]:
@@ -75,7 +99,7 @@ def tokenize(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col:
         for batch in (batch.slice(start, _TEXTS) for batch in batches for start in range(0, batch.num_rows, _TEXTS)):
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
                 cuts = cut(ids, capacity)
                 rows += [row] * len(cuts)
                 pieces += [(i, start, len(part), zlib.crc32(part.tobytes()), part) for i, (start, part) in enumerate(cuts)]
