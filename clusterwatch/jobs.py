@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.operators import clustering, features, profiles, scoring, splits
 from clusterwatch.operators.clustering import persist, score_parsed
-from clusterwatch.plans import experiment, results
+from clusterwatch.plans import density, experiment, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
                                  DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC)
 from clusterwatch.session import apply_job_settings, new_run_dir
@@ -411,6 +411,11 @@ def unseen_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                       new_run_dir(spark, "unseen_accuracy"))
 
 
+def density_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out records flagged by their distance to the fifth nearest training record."""
+    return density.density_scores(_records(spark, data_dir), new_run_dir(spark, "density_scores"))
+
+
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep's eval-set accuracy per k, with the chosen k marked."""
     return experiment.select_k(detect_anomalies(spark, data_dir))
