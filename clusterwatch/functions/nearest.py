@@ -35,28 +35,53 @@ def nearest(vector: Column, cluster_ids: Sequence[int], centres: Sequence[Sequen
     ids, points = np.array(cluster_ids, np.int32), np.array(centres, np.float64)
     if not np.isfinite(points).all():
         raise ValueError("centre coordinates must be finite")
-    k, width = points.shape
-    rows, block = points.T.copy(), max(1, _BLOCK // k)
 
     @F.arrow_udf("cluster int, sq double")
     def search(vectors: pa.Array) -> pa.Array:
-        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), width)
-        best, low = np.zeros(len(x), np.int64), np.zeros(len(x))
-        with np.errstate(over="ignore", invalid="ignore"):
-            for start in range(0, len(x), block):
-                part = x[start:start + block]
-                total = np.zeros((len(part), k))
-                for i in range(width):
-                    apart = part[:, i, None] - rows[i]
-                    total += apart * apart
-                best[start:start + block] = total.argmin(1)
-                low[start:start + block] = total.min(1)
-        none = np.isnan(low)
-        return pa.StructArray.from_arrays([pa.array(ids[best], mask=none), pa.array(low, mask=none)], ["cluster", "sq"])
+        return _closest(vectors, points, ids)
 
     return search(vector)
 
 
+def nearest_mixed(vector: Column, categories: Column, cluster_ids: Sequence[int], centres: Sequence[Sequence[float]],
+                  centre_categories: Sequence[Sequence[str]], weight: float) -> Column:
+    """Like :func:`nearest`, with ``weight`` more of squared distance for each category that differs from the centre's.
+
+    ``categories`` is an array of strings without nulls.
+    """
+    ids, points, wanted = np.array(cluster_ids, np.int32), np.array(centres, np.float64), list(zip(*centre_categories, strict=True))
+
+    @F.arrow_udf("cluster int, sq double")
+    def search(vectors: pa.Array, values: pa.Array) -> pa.Array:
+        columns = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(wanted)).T
+        apart = np.zeros((len(vectors), len(points)))
+        for column, of_centres in zip(columns, wanted, strict=True):
+            found, numbers = np.unique(column.astype(str), return_inverse=True)
+            apart += (weight * (found[:, None] != np.array(of_centres)))[numbers]
+        return _closest(vectors, points, ids, apart)
+
+    return search(vector, categories)
+
+
+def _closest(vectors: pa.Array, points: np.ndarray, ids: np.ndarray, more: np.ndarray | None = None) -> pa.Array:
+    """``cluster`` and ``sq`` of the point nearest to each vector; ``more`` is added to the squared distances."""
+    k, width = points.shape
+    rows, block = points.T.copy(), max(1, _BLOCK // k)
+    x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), width)
+    best, low = np.zeros(len(x), np.int64), np.zeros(len(x))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for start in range(0, len(x), block):
+            part = x[start:start + block]
+            total = np.zeros((len(part), k)) if more is None else more[start:start + block]
+            for i in range(width):
+                apart = part[:, i, None] - rows[i]
+                total += apart * apart
+            best[start:start + block] = total.argmin(1)
+            low[start:start + block] = total.min(1)
+    none = np.isnan(low)
+    return pa.StructArray.from_arrays([pa.array(ids[best], mask=none), pa.array(low, mask=none)], ["cluster", "sq"])
+
+
 def threshold_of(cluster: Column, thresholds: dict[int, float | None]) -> Column:
     """The threshold of a row's cluster as a literal lookup; null when it has none."""
     expr = None

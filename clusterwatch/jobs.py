@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.operators import clustering, features, profiles, scoring, splits
 from clusterwatch.operators.clustering import persist, score_parsed
-from clusterwatch.plans import density, experiment, results
+from clusterwatch.plans import density, experiment, mixed, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
                                  DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC)
 from clusterwatch.session import apply_job_settings, new_run_dir
@@ -367,6 +367,11 @@ def train_detector(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return experiment.train_detector(_records(spark, data_dir), new_run_dir(spark, "train_detector"), k)
 
 
+def mixed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a detector whose clusters also use protocol, service and flag."""
+    return mixed.train_mixed(_records(spark, data_dir), new_run_dir(spark, "mixed_clusters"))
+
+
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detectors for k = 2-10, 20, 30, 40, 50, 100."""
     return experiment.k_sweep(_records(spark, data_dir), new_run_dir(spark, "k_sweep"))
