@@ -10,6 +10,9 @@ session's shared folder (``spark.checkpoint.dir``); see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
 from clusterwatch.sources.tables import read_table, table_path, write_table
-from clusterwatch.streaming import accuracy, live
+from clusterwatch.streaming import accuracy, live, releases
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,3 +489,13 @@ def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                 _detector(spark, data_dir), f"{out}/moves", f"{out}/checkpoint")
     q.awaitTermination()
     return accuracy.accuracy(spark, f"{out}/moves")
+
+
+def live_model_refresh(spark: SparkSession, data_dir: str,
+                       models: Sequence[tuple[int, datetime]] = ((101, datetime.min), (102, datetime(2026, 3, 16)))) -> DataFrame:
+    """Live traffic scored as a stream, each event by the detector released last before it arrived."""
+    out = new_run_dir(apply_job_settings(spark), "live_model_refresh")
+    releases.release(spark, models, f"{out}/releases")
+    q = releases.score_with_releases(spark, table_path(data_dir, LIVE_TRAFFIC), data_dir, f"{out}/releases", f"{out}/verdicts", f"{out}/checkpoint")
+    q.awaitTermination()
+    return releases.verdicts(spark, f"{out}/verdicts")

@@ -144,11 +144,14 @@ def evaluation_report(records: DataFrame, det: Detector, seed: int = SPLIT_SEED,
     """
     classed = with_parsed(with_classes(records, "conn_id", seed, normal_label), features,
                           keep=["split", "is_normal"])
-    classed = classed.withColumn("valid", is_valid(features))
-    scored = with_verdict(score_parsed(classed, det, features), det)
-    train = (F.col("split") == F.lit("train")) & F.col("valid")
-    totals = scored.agg(F.coalesce(F.sum(F.when(train, F.col("sq"))), F.lit(0.0)).alias("wssse"),
-                        *held_out_aggs())
+    classed = classed.withColumn("training", (F.col("split") == F.lit("train")) & is_valid(features))
+    return scored_report(score_parsed(classed, det, features), det)
+
+
+def scored_report(scored: DataFrame, det: Detector) -> DataFrame:
+    """The report of :func:`evaluation_report` from rows with split, class, cluster, distances and ``training``, true for the rows that the cost counts."""
+    totals = with_verdict(scored, det).agg(F.coalesce(F.sum(F.when(F.col("training"), F.col("sq"))), F.lit(0.0)).alias("wssse"),
+                                           *held_out_aggs())
     return report_rows(totals, det.k)
 
 
