@@ -461,7 +461,7 @@ def stream_verdict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     q = live.stream_verdict_totals(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                                    f"{out}/totals", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/totals")
+    return live.current(spark, f"{out}/totals")
 
 
 def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,7 +470,7 @@ def stream_flag_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     q = live.stream_flag_rate_windows(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir),
                                       f"{out}/windows", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/windows")
+    return live.current(spark, f"{out}/windows", "window_start")
 
 
 def score_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

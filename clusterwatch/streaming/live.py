@@ -41,6 +41,25 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, outpu
     return writer.start()
 
 
+def _store_changes(rows: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Store the aggregates that each micro-batch changes in a folder of its own, which a repeated batch writes again.
+
+    Earlier folders stay, so a crash during a write leaves the state before it.
+    """
+    def store(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={number}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def current(spark: SparkSession, sink: str, *keys: str) -> DataFrame:
+    """The newest row for each value of ``keys`` among the changes stored in ``sink``; without keys, the newest row."""
+    changes = spark.read.parquet(sink)
+    newest = F.max_by(F.struct(*[c for c in changes.columns if c != "batch"]), "batch")
+    return changes.groupBy(*keys).agg(newest.alias("newest")).where("newest is not null").select("newest.*")
+
+
 def score_events(stream: DataFrame, det: Detector, dedupe: bool) -> DataFrame:
     """Score live events: cluster, distance and flag per event (one per event when ``dedupe``)."""
     if dedupe:
@@ -69,9 +88,8 @@ def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink:
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running totals of flagged and unflagged distinct events.
 
-    The counts live in checkpointed streaming state; every micro-batch
-    replaces the one-row totals table, so a replayed batch rewrites the same
-    row rather than adding to it.
+    The counts live in checkpointed streaming state; every micro-batch stores the
+    new totals.  Read them by :func:`current`.
     """
     scored = score_events(read_stream(spark, source, max_files_per_trigger), det, dedupe=True)
     totals = scored.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("flagged")).alias("flagged"))
@@ -81,13 +99,7 @@ def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink:
         pct(F.col("flagged"), F.col("total")).alias("flagged_pct"),
         pct(F.col("total") - F.col("flagged"), F.col("total")).alias("unflagged_pct"))
 
-    def replace_totals(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(replace_totals)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _store_changes(totals, sink, checkpoint, available_now)
 
 
 def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
@@ -97,7 +109,7 @@ def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, si
 
     An event counts in the window in which it happened, however late it arrives.
     The state is one row per window and one per event id, and every micro-batch
-    replaces the table of window counts.
+    stores the windows that changed.  Read them by :func:`current`, keyed by ``window_start``.
     """
     raw = read_stream(spark, source, max_files_per_trigger)
     stream = (raw.withColumn("_event", F.col("event_time").cast("timestamp"))
@@ -111,13 +123,7 @@ def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, si
         F.col("events").cast("bigint").alias("events"), F.col("flagged").cast("bigint").alias("flagged"),
         pct(F.col("flagged"), F.col("events")).alias("flagged_pct"))
 
-    def replace_counts(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace_counts)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _store_changes(counts, sink, checkpoint, available_now)
 
 
 def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,

@@ -72,7 +72,11 @@ def test_running_totals_do_not_double_count(spark, sf0001, landing, tmp_path):
     q.stop()
     q = live.stream_verdict_totals(spark, landing, det, sink, ckpt)
     q.awaitTermination()
-    row = spark.read.parquet(sink).collect()[0]
+    # A write that a crash cut off leaves files that nobody reads.
+    os.makedirs(f"{sink}/batch=99/_temporary")
+    with open(f"{sink}/batch=99/_temporary/part-0.parquet", "w") as file:
+        file.write("unfinished")
+    row, = live.current(spark, sink).collect()
     batch = _batch(spark, sf0001, det, dedupe=True)
     assert row["total"] == batch.count()
     assert row["flagged"] == batch.where("flagged").count()
@@ -103,7 +107,7 @@ def test_event_time_windows_survive_restart(spark, sf0001, landing, tmp_path):
     q.stop()
     q = live.stream_flag_rate_windows(spark, landing, det, sink, ckpt)
     q.awaitTermination()
-    got = {r["window_start"]: (r["events"], r["flagged"]) for r in spark.read.parquet(sink).collect()}
+    got = {r["window_start"]: (r["events"], r["flagged"]) for r in live.current(spark, sink, "window_start").collect()}
     batch = _batch(spark, sf0001, det, dedupe=True).withColumn("h", F.date_trunc("hour", "event_time"))
     want = {r["h"]: (r["n"], r["f"]) for r in batch.groupBy("h").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("flagged").alias("f")).collect()}
