@@ -16,16 +16,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.operators import clustering, features, profiles, scoring, splits
+from clusterwatch.operators import alarms, clustering, drift, features, profiles, rolling, scoring, splits
 from clusterwatch.operators.clustering import persist, score_parsed
 from clusterwatch.plans import density, experiment, mixed, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
-                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC)
+                                 DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC, NORMAL_LABEL)
 from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
 from clusterwatch.sources.tables import read_table, table_path, write_table
-from clusterwatch.streaming import accuracy, live, releases
+from clusterwatch.streaming import accuracy, bursts, live, releases
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +128,12 @@ def assemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble_vectors(_records(spark, data_dir))
 
 
+def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies and their labels for every distinct record; the distinct records are written with their features."""
+    path = write_table(features.distinct_records(_records(spark, data_dir)), f"{new_run_dir(spark, 'distinct_records')}/records.parquet")
+    return spark.read.parquet(path).select("conn_id", "copies", "n_normal", "n_anomalous", "n_unlabelled", "conflicting")
+
+
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training min and max per feature."""
     return features.feature_ranges(_records(spark, data_dir))
@@ -251,6 +257,14 @@ def approx_cluster_thresholds(spark: SparkSession, data_dir: str, p: float = 97.
     return profiles.approx_cluster_thresholds(_training_distances(_records(spark, data_dir), det), det, p)
 
 
+def rolling_thresholds(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """For each day, the stored clusters' thresholds over the days up to it, from one stored summary per day and cluster."""
+    det, out = _detector(spark, data_dir), new_run_dir(spark, "rolling_thresholds")
+    train = score_parsed(features.training_rows(_records(spark, data_dir), keep=["captured_at"]), det)
+    path = write_table(rolling.day_summaries(train.withColumn("day", F.to_date("captured_at"))), f"{out}/summaries.parquet")
+    return rolling.rolling_thresholds(spark.read.parquet(path), det.clusters, days)
+
+
 def cluster_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of training-member distances per stored cluster."""
     det = _detector(spark, data_dir)
@@ -347,11 +361,31 @@ def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.drift_by_day(_records(spark, data_dir), _detector(spark, data_dir))
 
 
+def drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of live normal traffic is from the training data, day by day."""
+    train = features.training_rows(_records(spark, data_dir), keep=[])
+    normal = drift.latest_labels(read_table(spark, data_dir, LIVE_LABELS)).where(F.col(LABEL) == NORMAL_LABEL).select("event_id")
+    live_normal = read_table(spark, data_dir, LIVE_TRAFFIC).dropDuplicates(["event_id"]).join(normal, "event_id")
+    parsed = features.with_parsed(live_normal.withColumn("day", F.to_date("event_time")), keep=["day"])
+    return drift.daily_distances(train, parsed, new_run_dir(spark, "drift_test"))
+
+
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that take each flagged record furthest from its cluster's centre."""
     return scoring.explain_anomalies(_records(spark, data_dir), _detector(spark, data_dir))
 
 
+def flag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of categories that are common among flagged records."""
+    return alarms.flag_patterns(scoring.score_frame(_records(spark, data_dir), _detector(spark, data_dir), alarms.CATEGORIES),
+                                new_run_dir(spark, "flag_patterns"))
+
+
+def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of hours in which each service is flagged at a steady rate."""
+    return alarms.change_points(scoring.score_frame(_records(spark, data_dir), _detector(spark, data_dir), ["service", "captured_at"]))
+
+
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ranges, sizes, thresholds, the label histogram and the report as tables."""
     return results.write_results(_records(spark, data_dir), _detector(spark, data_dir),
@@ -499,3 +533,11 @@ def live_model_refresh(spark: SparkSession, data_dir: str,
     q = releases.score_with_releases(spark, table_path(data_dir, LIVE_TRAFFIC), data_dir, f"{out}/releases", f"{out}/verdicts", f"{out}/checkpoint")
     q.awaitTermination()
     return releases.verdicts(spark, f"{out}/verdicts")
+
+
+def attack_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of flagged live events per service, from a stream."""
+    out = new_run_dir(spark, "attack_bursts")
+    q = bursts.track_bursts(spark, table_path(data_dir, LIVE_TRAFFIC), _detector(spark, data_dir), f"{out}/slots", f"{out}/checkpoint")
+    q.awaitTermination()
+    return bursts.bursts(spark, f"{out}/slots")

@@ -207,3 +207,17 @@ def assemble_vectors(records: DataFrame, features: Sequence[str] = NUMERIC_FEATU
     return p.select(id_col, array_to_vector(F.array(*lenient_cols(features))).alias("vector"))
 
 
+def distinct_records(records: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, normal_label: str = NORMAL_LABEL,
+                     id_col: str = "conn_id") -> DataFrame:
+    """One row per set of records that agree in all features: the lowest id, the features and how its copies are labelled.
+
+    Numeric cells compare as numbers, bad and null ones equal each other; categories are trimmed and lower-cased.  The
+    set is ``conflicting`` if some copies are normal and others anomalous.
+    """
+    values = [F.lower(F.trim(name)).alias(name) for name in CATEGORICAL_COLUMNS] + [parsed(F.col(name)).alias(name) for name in features]
+    normal = F.col(LABEL) == normal_label
+    sets = records.select(F.col(id_col).alias("_id"), F.col(LABEL).alias("_label"), normal.alias("_normal"), *values).groupBy(
+        *CATEGORICAL_COLUMNS, *features).agg(
+        F.min("_id").alias(id_col), F.count("*").alias("copies"), F.count_if("_normal").alias("n_normal"),
+        F.count_if(~F.col("_normal")).alias("n_anomalous"), F.count_if(F.col("_label").isNull()).alias("n_unlabelled"))
+    return sets.withColumn("conflicting", (F.col("n_normal") > 0) & (F.col("n_anomalous") > 0))

@@ -41,7 +41,7 @@ def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, outpu
     return writer.start()
 
 
-def _store_changes(rows: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def store_changes(rows: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Store the aggregates that each micro-batch changes in a folder of its own, which a repeated batch writes again.
 
     Earlier folders stay, so a crash during a write leaves the state before it.
@@ -99,7 +99,7 @@ def stream_verdict_totals(spark: SparkSession, source: str, det: Detector, sink:
         pct(F.col("flagged"), F.col("total")).alias("flagged_pct"),
         pct(F.col("total") - F.col("flagged"), F.col("total")).alias("unflagged_pct"))
 
-    return _store_changes(totals, sink, checkpoint, available_now)
+    return store_changes(totals, sink, checkpoint, available_now)
 
 
 def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
@@ -123,7 +123,7 @@ def stream_flag_rate_windows(spark: SparkSession, source: str, det: Detector, si
         F.col("events").cast("bigint").alias("events"), F.col("flagged").cast("bigint").alias("flagged"),
         pct(F.col("flagged"), F.col("events")).alias("flagged_pct"))
 
-    return _store_changes(counts, sink, checkpoint, available_now)
+    return store_changes(counts, sink, checkpoint, available_now)
 
 
 def score_landing_files(spark: SparkSession, source: str, det: Detector, sink: str, checkpoint: str,
