@@ -520,9 +520,9 @@ def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on live traffic per class, from streams of events and of the labels that follow them."""
     out = new_run_dir(spark, "live_accuracy")
     q = accuracy.track_accuracy(spark, table_path(data_dir, LIVE_TRAFFIC), table_path(data_dir, LIVE_LABELS),
-                                _detector(spark, data_dir), f"{out}/moves", f"{out}/checkpoint")
+                                _detector(spark, data_dir), f"{out}/events", f"{out}/checkpoint")
     q.awaitTermination()
-    return accuracy.accuracy(spark, f"{out}/moves")
+    return accuracy.accuracy(spark, f"{out}/events")
 
 
 def live_model_refresh(spark: SparkSession, data_dir: str,

@@ -1,45 +1,21 @@
 """Accuracy of a detector on live traffic whose labels arrive later, or change.
 
-Verdicts and labels are one stream, kept per event.  When an event gets its
-verdict, its first label or a newer one, it moves between the cells of the
-accuracy table; each micro-batch stores the sum of its moves in a folder of its
-own, which a repeated batch replaces.  The sum of all folders is the accuracy.
-State grows with the number of distinct events, and is kept on disk.
+Verdicts and labels are one stream, and a built-in aggregate keeps each event's verdict and newest label.
+Each micro-batch stores the events that it changes in a folder of its own, and the
+accuracy counts the newest state of every event.  State grows with the number of distinct events, and is kept on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterwatch.functions.splits import pct
 from clusterwatch.operators.scoring import score_frame
 from clusterwatch.schema import LABEL, NORMAL_LABEL
 from clusterwatch.sources.detector import Detector
-from clusterwatch.streaming.live import read_stream
-
-MOVES = "is_normal boolean, flagged boolean, n long"
-
-
-def _move(event: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an event's new verdicts (``flagged``) and labels, and tell which cells it leaves and enters."""
-    flagged, latest, normal = state.get if state.exists else (None, None, None)
-    before = (normal, flagged)
-    for part in parts:
-        for verdict, at, label in zip(part["flagged"], part["at"], part["is_normal"], strict=True):
-            if not pd.isna(verdict):
-                flagged = bool(verdict)
-            elif latest is None or at > latest:
-                latest, normal = int(at), None if pd.isna(label) else bool(label)
-    state.update((flagged, latest, normal))
-    after = (normal, flagged)
-    moves = [(*cell, n) for cell, n in ((before, -1), (after, 1)) if None not in cell] if before != after else []
-    yield pd.DataFrame(moves, columns=["is_normal", "flagged", "n"])
+from clusterwatch.streaming.live import current, read_stream, store_changes
 
 
 def track_accuracy(spark: SparkSession, traffic: str, labels: str, det: Detector, sink: str, checkpoint: str,
@@ -47,26 +23,20 @@ def track_accuracy(spark: SparkSession, traffic: str, labels: str, det: Detector
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Join verdicts on the events in ``traffic`` with ``labels`` as both arrive; read the result by :func:`accuracy`."""
     verdicts = score_frame(read_stream(spark, traffic, max_files_per_trigger), det, ["event_id"]).select(
-        "event_id", "flagged", F.lit(0).cast("long").alias("at"), F.lit(None).cast("boolean").alias("is_normal"))
+        "event_id", "flagged", F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("boolean").alias("is_normal"))
     labelled = read_stream(spark, labels, max_files_per_trigger).select(
-        "event_id", F.lit(None).cast("boolean").alias("flagged"),
-        F.unix_micros(F.col("labelled_at").cast("timestamp")).alias("at"), (F.col(LABEL) == normal_label).alias("is_normal"))
-    moves = verdicts.unionByName(labelled).groupBy("event_id").applyInPandasWithState(
-        _move, MOVES, "flagged boolean, latest long, is_normal boolean", "append", GroupStateTimeout.NoTimeout)
-
-    def add(batch: DataFrame, number: int) -> None:
-        sums = batch.groupBy("is_normal", "flagged").agg(F.sum("n").alias("n"))
-        sums.write.mode("overwrite").parquet(f"{sink}/batch={number}")
-
-    writer = moves.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+        "event_id", F.lit(None).cast("boolean").alias("flagged"), F.col("labelled_at").cast("timestamp").alias("at"),
+        (F.col(LABEL) == normal_label).alias("is_normal"))
+    # The newest label counts, even if it is null and so withdraws an earlier one.
+    events = verdicts.unionByName(labelled).groupBy("event_id").agg(
+        F.max("flagged").alias("flagged"), F.max_by(F.struct("is_normal"), "at").alias("newest"))
+    return store_changes(events.select("event_id", "flagged", "newest.is_normal"), sink, checkpoint, available_now)
 
 
 def accuracy(spark: SparkSession, sink: str) -> DataFrame:
     """Correct and incorrect verdicts on labelled events so far; always one row for each class."""
-    moves = spark.read.schema(MOVES).parquet(sink)
-    sums = moves.groupBy("is_normal").agg(
-        F.sum("n").alias("total"), F.sum(F.when(F.col("flagged") != F.col("is_normal"), F.col("n")).otherwise(0)).alias("correct"))
+    events: DataFrame = current(spark, sink, "event_id").where("flagged is not null and is_normal is not null")
+    sums = events.groupBy("is_normal").agg(F.count("*").alias("total"), F.count_if(F.col("flagged") != F.col("is_normal")).alias("correct"))
     total, correct = F.coalesce("total", F.lit(0)), F.coalesce("correct", F.lit(0))
     return spark.createDataFrame([(True,), (False,)], "is_normal boolean").join(sums, "is_normal", "left").select(
         "is_normal", total.alias("total"), correct.alias("correct"), (total - correct).alias("incorrect"),
