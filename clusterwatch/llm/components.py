@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round, every cluster joins its smallest neighbour, chains of such
     joins are shortened by pointer jumping, and the links are rewritten between
-    the clusters that remain.  At least every second cluster goes in a round.
+    the clusters that remain.  Few rounds are needed, as each
+    cluster with a smaller neighbour goes.
     Links may repeat, run either way or lead from a node to itself.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

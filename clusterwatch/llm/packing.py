@@ -87,7 +87,8 @@ def tokenize(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col:
     ``ranks_file`` is a byte-pair vocabulary on the submitting machine, one
     base64 token and its id a line; ``special_tokens`` are found in texts, too.
     The checksum is that of the ids as little-endian unsigned 32-bit numbers.
-    With ``keep_ids`` the pieces also have their ``ids``.
+    With ``keep_ids`` the pieces also have their ``ids``.  Repeated rows have pieces
+    of their own, an empty table has none, and other columns don't take part.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, about 1 MB
