@@ -2,15 +2,16 @@
 
 A text's fingerprint has 64 bits, one byte at each of eight positions.  Two
 fingerprints that differ in at most d bits differ in at most d bytes, so they
-share at least 8 - d bytes in place.  The inverted index therefore has one
-posting list for every choice of 8 - d positions and the bytes found there:
-exactly the pairs whose count of shared bytes reaches that minimum meet in a
-list, and only they are compared bit by bit.
+share at least 8 - d bytes in place, and half of these lie in the same half of
+the fingerprint.  An inverted index lists fingerprints by that many bytes of a
+half.  In each list the bytes that two members share in place are tallied, and
+only pairs whose tally reaches 8 - d are compared bit by bit.
 
 Equal fingerprints are one entry of the index, however many texts have them.
-The members of a list differ in d bytes only, which bounds a list's length by
-``256 ** d``; linking a list gives fewer links than it has members, since only
-reachability counts.
+Lists of more than ``LONG_LIST`` members are cut by further bytes until all
+members share 8 - d of them, which bounds a list's length by ``256 ** d``.
+Linking a list gives fewer links than it has members, since only reachability
+counts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import combinations, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.llm.components import connected_components
@@ -30,6 +31,7 @@ from clusterwatch.llm.storage import stored
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
+LONG_LIST = 4096
 _ROUND = 1 << 16  # shingles whose bits are tallied at once
 
 
@@ -64,13 +66,24 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return rows.mapInArrow(hash_texts, schema).withColumnRenamed("id", id_col)
 
 
-def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct ``bits`` as far as steps of ``max_distance`` bits reach."""
-    masks = [sum(0xFF << 8 * place for place in chosen) for chosen in combinations(range(8), 8 - max_distance)]
+def _listed_by(choices: list[tuple[int, ...]], *names: str) -> Column:
+    """One row per choice of byte positions: its number and the bytes of ``bits`` found there."""
+    masks = [sum(0xFF << 8 * place for place in chosen) for chosen in choices]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    lists = F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(mask)) for mask in signed])).alias("choice", "shared")
-    postings = (fingerprints.select("bits", lists).groupBy("choice", "shared")
-                .agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1))
+    return F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(mask)) for mask in signed])).alias(*names)
+
+
+def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, long_list: int = LONG_LIST) -> DataFrame:
+    """Links (``a``, ``b``) that connect the distinct ``bits`` as far as steps of ``max_distance`` bits reach."""
+    least = 8 - max_distance  # bytes that near fingerprints share at least
+    halves = [chosen for half in (range(4), range(4, 8)) for chosen in combinations(half, (least + 1) // 2)]
+    index = fingerprints.select("bits").repartition("bits").select("bits", _listed_by(halves, "choice", "shared"))
+    long = stored(index.groupBy("choice", "shared").count().where(F.col("count") > long_list).drop("count"), "long_lists")
+    short_lists = index.join(long, ["choice", "shared"], "left_anti").groupBy("choice", "shared")
+    finer = _listed_by(list(combinations(range(8), least)), "finer_choice", "finer_shared")
+    cut_lists = index.join(long, ["choice", "shared"], "left_semi").select("bits").distinct().select("bits", finer)
+    lists = [grouped.agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1).select("members")
+             for grouped in (short_lists, cut_lists.groupBy("finer_choice", "finer_shared"))]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +91,16 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANC
             a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return postings.select("members").mapInArrow(link, "a long, b long").distinct()
+    return lists[0].unionByName(lists[1]).mapInArrow(link, "a long, b long").distinct()
+
+
+def _near(fingerprint: np.int64, others: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which of ``others`` share enough bytes with ``fingerprint`` and then differ in few enough bits."""
+    differing = others ^ fingerprint
+    shared = np.count_nonzero(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1)
+    near = shared >= 8 - max_distance
+    near[near] = np.bitwise_count(differing[near].view(np.uint64)) <= max_distance
+    return near
 
 
 def _spanning_links(members: np.ndarray, max_distance: int) -> np.ndarray:
@@ -88,7 +110,7 @@ def _spanning_links(members: np.ndarray, max_distance: int) -> np.ndarray:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             now = queue.pop()
-            near = np.bitwise_count((left ^ now).view(np.uint64)) <= max_distance
+            near = _near(now, left, max_distance)
             reached, left = left[near], left[~near]
             found.append(np.stack([np.full(len(reached), now), reached]))
             queue.extend(reached)
