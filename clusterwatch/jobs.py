@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.operators import alarms, clustering, drift, features, profiles, rolling, scoring, splits
 from clusterwatch.operators.clustering import persist, score_parsed
-from clusterwatch.plans import density, experiment, mixed, results
+from clusterwatch.plans import density, experiment, isolation, mixed, results
 from clusterwatch.schema import (CONN_LINES, CONN_RECORDS, DEFAULT_MODEL_ID, DETECTOR_CENTERS,
                                  DETECTOR_RANGES, LABEL, LABEL_VOCAB, LINE_FIELDS, LIVE_LABELS, LIVE_TRAFFIC, NORMAL_LABEL)
 from clusterwatch.session import apply_job_settings, new_run_dir
@@ -458,6 +458,11 @@ def density_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.density_scores(_records(spark, data_dir), new_run_dir(spark, "density_scores"))
 
 
+def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out records scored by how soon random cuts part them from normal training records."""
+    return isolation.isolation_scores(_records(spark, data_dir), new_run_dir(spark, "isolation_scores"))
+
+
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep's eval-set accuracy per k, with the chosen k marked."""
     return experiment.select_k(detect_anomalies(spark, data_dir))
