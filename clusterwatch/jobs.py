@@ -25,7 +25,7 @@ from clusterwatch.session import apply_job_settings, new_run_dir
 from clusterwatch.sources import landing
 from clusterwatch.sources.detector import Detector, load_detector
 from clusterwatch.sources.tables import read_table, table_path, write_table
-from clusterwatch.streaming import accuracy, bursts, live, releases
+from clusterwatch.streaming import accuracy, adapting, bursts, live, releases
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,6 +476,13 @@ def refit_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming --------------------------------------------------------------
 
+def adaptive_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored detector's centres after each day of live traffic that they follow."""
+    out, det = new_run_dir(spark, "adaptive_centres"), _detector(spark, data_dir)
+    adapting.follow_traffic(spark, table_path(data_dir, LIVE_TRAFFIC), det, out, f"{out}/checkpoint").awaitTermination()
+    return adapting.centres_by_day(spark, out, det)
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live traffic scored as a stream, one verdict per delivered row."""
     out = new_run_dir(spark, "score_stream")
