@@ -81,6 +81,12 @@ def test_seen_and_unseen_records_add_up(spark, records, sf0001, tmp_path):
     assert sum(a.total for a in apart if a.seen) == sum(parsed[i] in known for i in held)
 
 
+def test_features_are_compared_without_a_join(spark, records, sf0001, tmp_path):
+    det = load_detector(spark, sf0001, 101, with_thresholds=False)
+    plan = experiment.unseen_accuracy(records, det, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "values" in line]
+
+
 def test_backtest_trains_on_earlier_weeks_only(spark, records, tmp_path):
     rows = experiment.weekly_backtest(records, str(tmp_path), k=2).orderBy("week_start").collect()
     assert rows and len(rows) % 2 == 0
