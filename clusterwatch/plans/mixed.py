@@ -29,6 +29,7 @@ from clusterwatch.sources.tables import write_table
 
 _STILL = 1e-4  # a centre that moves less has settled
 _GROUPS = 16  # of a category's values, for the first centres only
+PART_ROWS = 50_000  # training records that one task reads in a round, about 35 MB
 
 
 def category(name: str) -> Column:
@@ -95,10 +96,11 @@ def train_mixed(records: DataFrame, out_dir: str, k: int = 4, weight: float = 1.
     the correct and incorrect verdicts per held-out split and class.
     """
     spark = records.sparkSession
-    train = training_rows(records, id_col=id_col, keep=CATEGORICAL_COLUMNS)
-    ranges, _ = fit_ranges(train)
+    train = training_rows(records, id_col=id_col, keep=[id_col, *CATEGORICAL_COLUMNS])
+    ranges, n_train = fit_ranges(train)
     write_table(ranges_table(spark, ranges), f"{out_dir}/feature_ranges.parquet")
-    rows = persist(spark.read.parquet(write_table(_mixed_rows(train, ranges, []), f"{out_dir}/training.parquet")))
+    stored = spark.read.parquet(write_table(_mixed_rows(train, ranges, [id_col]), f"{out_dir}/training.parquet"))
+    rows = persist(in_parts(stored, n_train, id_col))
     try:
         centres, costs, _ = fit_mixed(rows, k, weight)
         distances = persist(centres.nearest(rows).select("cluster", "distance"))
@@ -113,6 +115,14 @@ def train_mixed(records: DataFrame, out_dir: str, k: int = 4, weight: float = 1.
     return spark.read.parquet(path)
 
 
+def in_parts(rows: DataFrame, n_rows: int, id_col: str) -> DataFrame:
+    """``rows`` without their id, dealt by it to partitions of about ``PART_ROWS``.
+
+    Vectors take many times the room that they have in a compressed file, so the parts of a file would be too large for a task.
+    """
+    return rows.repartition(1 + n_rows // PART_ROWS, id_col).sortWithinPartitions(id_col).drop(id_col)
+
+
 def _mixed_rows(parsed: DataFrame, ranges: Ranges, keep: Sequence[str]) -> DataFrame:
     return parsed.select(*keep, F.array(*scaled_cols(ranges)).alias("features"), F.array(*map(category, CATEGORICAL_COLUMNS)).alias("categories"))
 

@@ -50,3 +50,17 @@ def test_stored_centres_follow_from_their_members(spark, sf0001, tmp_path):
             assert counts[r[name]] == max(counts.values())
     report = spark.read.parquet(str(tmp_path / "run" / "report.parquet")).collect()
     assert len(report) == 4 and all(r.correct + r.incorrect == r.total > 0 for r in report)
+
+
+def test_no_task_reads_more_than_its_part(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixed, "PART_ROWS", 100)
+    sizes = []
+    fit = mixed.fit_mixed
+
+    def measured(rows, *args):
+        sizes.extend(r[0] for r in rows.groupBy(F.spark_partition_id()).count().select("count").collect())
+        return fit(rows, *args)
+
+    monkeypatch.setattr(mixed, "fit_mixed", measured)
+    mixed.train_mixed(read_table(spark, sf0001, "conn_records"), str(tmp_path / "run"), k=2)
+    assert sum(sizes) > 300 and max(sizes) < 200
