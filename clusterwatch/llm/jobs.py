@@ -151,12 +151,13 @@ def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of the sources takes, beside its source's size and target."""
-    placed = mixing.lay_out(read_table(spark, data_dir, "documents"), with_text=False)
+    """How many words of every document are in the passages of a mix of the sources, beside its source's size and target."""
+    placed = mixing.lay_out(read_table(spark, data_dir, "documents"))
     targets = stored(mixing.source_targets(placed), "targets")
     mix = mixing.fill_places(mixing.draw_places(targets), placed)
     # Documents with words have a start of their own in their source.
-    taken = mix.groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(F.sum("words").alias("taken"))
+    words = F.regexp_count("passage", F.lit(mixing.WORD)).cast("long")
+    taken = mix.groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(F.sum(words).alias("taken"))
     same = F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0)
     found = placed.join(taken, same, "left").drop("of").join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     return found.select("kept.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

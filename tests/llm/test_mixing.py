@@ -64,3 +64,16 @@ def test_passages_hold_the_words_of_their_documents(spark, odd_docs):
     shards = {r.shard for r in mix}
     assert shards == set(range(len(shards))) and len(shards) > 5
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_documents_are_counted_from_the_passages_of_the_mix(spark, sf0001, monkeypatch):
+    columns, fill = [], mixing.fill_places
+
+    def seen(*args):
+        mix = fill(*args)
+        columns.extend(mix.columns)
+        return mix
+
+    monkeypatch.setattr(mixing, "fill_places", seen)
+    jobs.mixed_documents(spark, sf0001)
+    assert "passage" in columns
