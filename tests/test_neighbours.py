@@ -32,6 +32,19 @@ def test_smallest_values_count_copies():
     assert neighbours.smallest(squares, copies, 5).tolist() == [[1, 4, 4, 9, np.inf], [0, 1, 1, 1, np.inf]]
 
 
+def test_near_points_are_exact_far_from_the_origin():
+    rng = np.random.default_rng(5)
+    points = 1e6 + np.round(rng.random((300, 7)), 2)
+    records, copies = np.concatenate([points[:50], points[:50] + 1e-7]), rng.integers(1, 3, 300)
+    squares = np.zeros((100, 300))
+    for i in range(7):
+        squares += (records[:, i, None] - points[:, i]) ** 2
+    want = np.sqrt(neighbours.smallest(squares, copies, 4))
+    for limits in (np.full(100, np.inf), want[:, 3], want[:, 1]):
+        row, distance = neighbours.within(records, points, copies, limits, 4)
+        assert [distance[row == r].tolist() for r in range(100)] == [[d for d in want[r] if d <= limits[r]] for r in range(100)]
+
+
 def test_scores_of_held_out_records(spark, sf0001):
     got = jobs.density_scores(spark, sf0001).collect()
     prepared = jobs.prepare_training_set(spark, sf0001).collect()
