@@ -7,7 +7,7 @@ import pytest
 
 from clusterwatch.operators import sweep
 from clusterwatch.plans import experiment
-from clusterwatch.sources.detector import load_detector
+from clusterwatch.sources.detector import Detector, Ranges, load_detector, save_detectors
 from clusterwatch.sources.tables import read_table
 
 
@@ -47,3 +47,11 @@ def test_detectors_of_a_sweep_are_stored(spark, sf0001, tmp_path):
     for k in (2, 4):
         det = load_detector(spark, str(tmp_path / "models"), k)
         assert (det.k, len(det.centres), len(det.thresholds)) == (k, k, k)
+
+
+def test_many_detectors_are_stored_as_one_table_each(spark, tmp_path, monkeypatch):
+    ranges, made, create = Ranges(("a",), (0.0,), (1.0,)), [], type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, *args, **more: made.append(1) or create(self, *args, **more))
+    save_detectors(spark, [Detector(k, ranges, tuple(range(k)), ((0.5,),) * k, k) for k in range(1, 9)], str(tmp_path))
+    counts = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("*.parquet"))]
+    assert len(made) == 3 and counts == [36, 8, 36]
