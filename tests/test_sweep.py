@@ -42,6 +42,15 @@ def test_rows_are_read_as_often_for_many_k_as_for_one(spark, monkeypatch):
     assert len(passes) <= 4 and max(passes) == 5
 
 
+def test_slow_clusterings_settle_in_few_rounds(spark, monkeypatch):
+    # Evenly spread rows have no clusters of their own: plain rounds move the centres on and on.
+    rows, passes, summed = np.random.default_rng(5).random((4000, 2)), [], sweep._summed
+    monkeypatch.setattr(sweep, "_summed", lambda packed, groups: passes.append(1) or summed(packed, groups))
+    centres = np.array(sweep.fit_sweep(_packed(spark, rows), (12,))[12])
+    nearest = ((rows[:, None] - centres) ** 2).sum(2).argmin(1)
+    assert len(passes) < 60 and np.abs([rows[nearest == c].mean(0) - centres[c] for c in range(12)]).max() < 1e-3
+
+
 def test_detectors_of_a_sweep_are_stored(spark, sf0001, tmp_path):
     experiment.k_sweep(read_table(spark, sf0001, "conn_records"), str(tmp_path), ks=(2, 4))
     for k in (2, 4):
