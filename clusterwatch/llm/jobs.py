@@ -152,9 +152,10 @@ def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document are in the passages of a mix of the sources, beside its source's size and target."""
-    placed = mixing.lay_out(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    placed = mixing.lay_out(docs)
     targets = stored(mixing.source_targets(placed), "targets")
-    mix = mixing.fill_places(mixing.draw_places(targets), placed)
+    mix = mixing.fill_places(mixing.draw_places(targets), placed, docs)
     # Documents with words have a start of their own in their source.
     words = F.regexp_count("passage", F.lit(mixing.WORD)).cast("long")
     taken = mix.groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(F.sum(words).alias("taken"))

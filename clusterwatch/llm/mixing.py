@@ -6,6 +6,8 @@ block.  How many places of a shard each source gets is a multinomial draw; what
 beyond its target in all shards goes to the sources that fell short.  A source's places
 count up through all shards, and a pseudorandom permutation of its blocks, a new one for each
 time through, names the block of a place.  So no block comes again before all others of its source have come.
+
+Only sizes and numbers take part in all this.  Each text moves once, at the end, to the places that its document fills.
 """
 
 from __future__ import annotations
@@ -28,16 +30,23 @@ _PLACES = 10_000  # of the mix, filled by one task at least
 _CELLS = 4096
 
 
-def permuted(index: Column, size: Column, *key: Column, rounds: int = 24) -> Column:
+def random_sums(size: Column, *key: Column, rounds: int = 24) -> Column:
+    """What all numbers below ``size`` share in :func:`permuted`: the number and the random sum of every round."""
+    return F.transform(F.sequence(F.lit(1), F.lit(rounds)), lambda number: F.struct(
+        number.alias("number"), F.pmod(F.xxhash64(F.lit("sum"), *key, number), size).alias("sum")))
+
+
+def permuted(index: Column, size: Column, *key: Column, sums: Column | None = None) -> Column:
     """``index`` (from 0 to below ``size``) under a pseudorandom permutation that ``key`` chooses.
 
-    Each round pairs up the numbers that have the same random sum, and swaps some of the pairs.
+    Each round pairs up the numbers that have the same random sum, and swaps some of the pairs.  ``sums`` may
+    hold the :func:`random_sums` of the same size and key, if many numbers share them.
     """
-    def swap(x: Column, number: Column) -> Column:
-        other = F.pmod(F.pmod(F.xxhash64(F.lit("sum"), *key, number), size) - x, size)
-        return F.when(F.xxhash64(F.greatest(x, other), *key, number) % 2 == 0, other).otherwise(x)
+    def swap(x: Column, round_: Column) -> Column:
+        other = F.pmod(round_["sum"] - x, size)
+        return F.when(F.xxhash64(F.greatest(x, other), *key, round_["number"]) % 2 == 0, other).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index.cast("long"), swap)
+    return F.aggregate(random_sums(size, *key) if sums is None else sums, index.cast("long"), swap)
 
 
 def _before(value: str | Column, window) -> Column:
@@ -45,22 +54,27 @@ def _before(value: str | Column, window) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def lay_out(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", source_col: str = "source",
-            with_text: bool = True) -> DataFrame:
+def _rows(docs: DataFrame, keep: Sequence[str], text_col: str, source_col: str) -> DataFrame:
+    """``kept``, ``source`` and ``text`` of ``docs``, with a random ``order`` that only copies of a document share."""
+    rows = docs.select(F.struct(*keep).alias("kept"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    return rows.withColumn("order", F.xxhash64("kept", "text"))
+
+
+def lay_out(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Every row of ``docs`` with its ``source``, its ``size`` in words and ``start``, the words before it in its source.
 
-    ``kept`` holds the columns ``keep``.  The order within a source is random, but the same in every run.
+    ``kept`` holds the columns ``keep``.  The ``order`` within a source is random, but the same in every run.
     """
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
     group = F.pmod("order", F.lit(max(1, docs.count() // _GROUP)))
-    sized = rows.select("*", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64("kept", "text").alias("order")).withColumn("group", group)
+    sized = _rows(docs, keep, text_col, source_col).select(
+        "kept", "source", "order", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), group.alias("group"))
+    sized = stored(sized, "sizes")  # texts are read and counted once
     totals = sized.groupBy("source", "group").agg(F.sum("size").alias("words"))
     groups = totals.select(F.col("source").alias("of"), F.col("group").alias("in"),
                            _before("words", Window.partitionBy("source").orderBy("group")).alias("earlier"))
     inside = _before("size", Window.partitionBy("source", "group").orderBy("order", "kept"))
     placed = sized.withColumn("inside", inside).join(groups, F.col("source").eqNullSafe(F.col("of")) & (F.col("group") == F.col("in")))
-    return stored(placed.select("kept", "source", "size", (F.col("earlier") + F.col("inside")).alias("start"), *["text"] * with_text), "laid_out")
+    return stored(placed.select("kept", "source", "order", "size", (F.col("earlier") + F.col("inside")).alias("start")), "laid_out")
 
 
 def source_targets(placed: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: float = REPEATS) -> DataFrame:
@@ -116,32 +130,41 @@ def draw_places(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
         "source", "blocks", "turn", "first", numbered(F.col("first"), F.col("n")).alias("spare"))
     passed = spare.join(lacking, "spare").select("shard", "source", "blocks", (F.col("turn") + F.col("spare") - F.col("first")).alias("turn"))
     places, size = kept.unionByName(passed), F.col("blocks")
-    return places.select("shard", "source", permuted(F.col("turn") % size, size, F.lit(seed), F.col("source"), F.floor(F.col("turn") / size)).alias("block"))
+    places = places.withColumn("time", F.floor(F.col("turn") / size))
+    key = F.lit(seed), F.col("source"), F.col("time")
+    times = quotas.where("wanted > 0").select("source", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("wanted") - 1) / size))).alias("time"))
+    times = stored(times.select(F.col("source").alias("of"), F.col("time").alias("at"), random_sums(size, *key).alias("sums")), "times")
+    return places.join(times, F.col("source").eqNullSafe(F.col("of")) & (F.col("time") == F.col("at"))).select(
+        "shard", "source", permuted(F.col("turn") % size, size, *key, sums=F.col("sums")).alias("block"))
 
 
-def fill_places(places: DataFrame, placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The parts of documents in the block of every place: ``shard``, ``source``, ``block``, ``kept``, ``start``, ``first`` and ``words``.
+def fill_places(places: DataFrame, placed: DataFrame, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text",
+                source_col: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The parts of documents in the block of every place: ``shard``, ``source``, ``block``, ``kept``, ``start``, ``first``, ``words`` and ``passage``.
 
-    ``first`` is the number of the part's first word in its document, and ``words`` their number.  If ``placed`` has
-    texts, ``passage`` holds the words themselves.
+    ``first`` is the number of the part's first word in its document, ``words`` their number, and ``passage`` holds
+    the words themselves.  ``placed`` is what :func:`lay_out` gives for the same ``docs``.
     """
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    blocks = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
-
-    def part(number: Column, words: Column | None = None) -> Column:
-        first = F.greatest(start, number * block_words)
-        n = F.least(end, (number + 1) * block_words) - first
-        passage = [] if words is None else [F.array_join(F.slice(words, (first - start + 1).cast("int"), n.cast("int")), " ").alias("passage")]
-        return F.struct(number.alias("number"), (first - start).alias("first"), n.alias("words"), *passage)
-
-    if "text" in placed.columns:  # split once, for all parts
-        words = F.array(F.regexp_extract_all("text", F.lit(f"({WORD})")))
-        parts = F.flatten(F.transform(words, lambda split: F.transform(blocks, lambda number: part(number, split))))
-    else:
-        parts = F.transform(blocks, lambda number: part(number))
-    cut = placed.where("size > 0").select(F.col("source").alias("of"), "kept", "start", F.inline(parts))
-    here = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number"))
-    return places.join(cut, here).drop("of", "number")
+    start, end, number = F.col("start"), F.col("start") + F.col("size"), F.col("number")
+    cut = placed.where("size > 0").select("source", "order", "start", "size", F.explode(F.sequence(
+        F.floor(start / block_words), F.floor((end - 1) / block_words))).alias("number"))
+    first = F.greatest(start, number * block_words)
+    cut = cut.select(F.col("source").alias("of"), "order", "number", "start", (first - start).alias("first"),
+                     (F.least(end, (number + 1) * block_words) - first).alias("words"))
+    here = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == number)
+    parts = places.join(cut, here).groupBy(F.col("order").alias("by")).agg(
+        F.collect_list(F.struct("shard", "source", "block", "start", "first", "words")).alias("parts"))
+
+    def filled(words: Column) -> Column:
+        passage = lambda part: F.array_join(F.slice(words, (part["first"] + 1).cast("int"), part["words"].cast("int")), " ")
+        return F.transform("parts", lambda part: part.withField("passage", passage(part)))
+
+    # Copies of a document have the same text, so the first gives the passages of all.
+    copy = F.row_number().over(Window.partitionBy("order").orderBy("order"))
+    texts = _rows(docs, keep, text_col, source_col).select("kept", "text", "order").withColumn("copy", copy)
+    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))  # split once, for all parts
+    found = texts.join(parts, F.col("order") == F.col("by")).select("kept", F.inline(F.when(F.col("copy") == 1, F.flatten(F.transform(words, filled)))))
+    return found.select("shard", "source", "block", "kept", "start", "first", "words", "passage")
 
 
 def mix_sources(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Sequence[float] = WEIGHTS, repeats: float = REPEATS,
@@ -152,4 +175,5 @@ def mix_sources(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Seq
     count each time, and an empty table gives an empty mix.  Other columns don't take part.
     """
     placed = lay_out(docs, keep)
-    return fill_places(draw_places(source_targets(placed, weights, repeats), block_words, shard_blocks, seed), placed, block_words)
+    return fill_places(draw_places(source_targets(placed, weights, repeats), block_words, shard_blocks, seed),
+                       placed, docs, keep, block_words=block_words)

@@ -77,3 +77,15 @@ def test_documents_are_counted_from_the_passages_of_the_mix(spark, sf0001, monke
     monkeypatch.setattr(mixing, "fill_places", seen)
     jobs.mixed_documents(spark, sf0001)
     assert "passage" in columns
+
+
+def test_copies_of_a_document_each_fill_places(spark):
+    # Numbered words, made up for the test.
+    docs = spark.createDataFrame([(i // 2, " ".join(f"w{i // 2}_{n}" for n in range(200)), "a") for i in range(20)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs).collect()
+    assert sum(r.words for r in mix) == 4000 and len({(r.start, r["first"]) for r in mix}) == len(mix)
+    assert all(r.passage.split(" ") == [f"w{r.kept.doc_id}_{n}" for n in range(r["first"], r["first"] + r.words)] for r in mix)
+
+
+def test_texts_take_no_part_in_the_layout(spark, odd_docs):
+    assert not {"text", "passage"} & set(mixing.lay_out(odd_docs.withColumn("source", F.lit("a"))).columns)
