@@ -64,3 +64,10 @@ def test_many_detectors_are_stored_as_one_table_each(spark, tmp_path, monkeypatc
     save_detectors(spark, [Detector(k, ranges, tuple(range(k)), ((0.5,),) * k, k) for k in range(1, 9)], str(tmp_path))
     counts = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("*.parquet"))]
     assert len(made) == 3 and counts == [36, 8, 36]
+
+
+def test_labelled_records_are_parsed_once_for_all_k(spark, sf0001, tmp_path):
+    records, vocab = (read_table(spark, sf0001, name) for name in ("conn_records", "label_vocab"))
+    counts = experiment.sweep_label_counts(records, vocab, str(tmp_path), ks=(2, 3))
+    stored = spark.read.parquet(str(tmp_path / "labelled.parquet"))
+    assert stored.count() == records.where("label is not null").count() and counts.count() == 5 * vocab.count()
