@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.nearest import nearest
+from clusterwatch.functions.nearest import nearest, threshold_of
 
 
 def _brute(vector, centres):
@@ -37,3 +37,20 @@ def test_plan_does_not_grow_with_the_centres(spark):
     sizes = {len(df.select(nearest(F.col("vector"), range(k), [[0.0] * 38] * k))._jdf.queryExecution().executedPlan().toString()
                  .split("#")) for k in (2, 100)}
     assert len(sizes) == 1
+
+
+def test_centres_that_differ_by_less_than_rounding_errors(spark):
+    draw = random.Random(3)
+    first = [1000 + draw.random() for _ in range(38)]
+    centres = [[x + i * 1e-12 for x in first] for i in (3, 1, 2, 0)]
+    vectors = [[x + draw.random() for x in first] for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(vectors)), "id int, vector array<double>")
+    found = df.select("id", nearest(F.col("vector"), range(4), centres).alias("n")).select("id", "n.*").collect()
+    assert {i: (cluster, sq) for i, cluster, sq in found} == {i: _brute(v, centres) for i, v in enumerate(vectors)}
+
+
+def test_thresholds_are_looked_up_without_a_branch_per_cluster(spark):
+    df = spark.createDataFrame([(0,), (7,), (5,), (9,), (None,)], "cluster int")
+    found = df.select("cluster", threshold_of(F.col("cluster"), {7: 1.5, 0: 0.25, 5: None}).alias("threshold"))
+    assert dict(found.collect()) == {0: 0.25, 7: 1.5, 5: None, 9: None, None: None}
+    assert "CASE" not in found._jdf.queryExecution().optimizedPlan().toString()
